@@ -77,7 +77,7 @@ DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 def valid_date(text) -> F.Column:
     """The date of ``yyyy-MM-dd`` text when it is a real calendar date, else null."""
     text = F.col(text) if isinstance(text, str) else text
-    parsed = F.try_to_date(text, F.lit("yyyy-MM-dd")) if hasattr(F, "try_to_date") else F.to_date(text, "yyyy-MM-dd")
+    parsed = F.try_to_date(text, "yyyy-MM-dd")
     return F.when(text.rlike(DATE_PATTERN) & (F.date_format(parsed, "yyyy-MM-dd") == text), parsed)
 
 
