@@ -465,22 +465,29 @@ def settle_unique_claims(claims: DataFrame, holders: DataFrame, max_rounds: int
     joins.  A claim's outcome depends only on earlier claims, so once the first
     ``i`` claims are right they stay right: the rounds converge.
     """
-    c = claims.filter(F.col("value").isNotNull()).select("rid", "o", "owner", "value").checkpoint()
+    if "kind" not in claims.columns:
+        claims = claims.withColumn("kind", F.lit("value"))
+    if "kind" not in holders.columns:
+        holders = holders.withColumn("kind", F.lit("value"))
+    c = claims.filter(F.col("value").isNotNull()).select("rid", "o", "owner", "kind", "value").checkpoint()
     ok = c.select("rid").distinct().withColumn("ok", F.lit(True))
     for _ in range(max_rounds):
-        applied = c.join(ok.filter("ok"), "rid").select("owner", "o", "value")
-        # Each owner's value holds from its claim until the owner's next successful claim.
-        w = Window.partitionBy("owner").orderBy("o")
-        seg = applied.select("owner", "o", "value", F.lead("o").over(w).alias("end"))
-        first_change = applied.groupBy("owner").agg(F.min("o").alias("end"))
-        original = holders.join(first_change, "owner", "left").select(
-            "owner", F.lit(None).alias("o"), "value", "end"
+        applied = c.join(ok.filter("ok"), "rid").select("owner", "kind", "o", "value")
+        # Each owner's value of a kind holds from its claim until the owner's next successful claim of that kind.
+        w = Window.partitionBy("owner", "kind").orderBy("o")
+        seg = applied.select("owner", "kind", "o", "value", F.lead("o").over(w).alias("end"))
+        first_change = applied.groupBy("owner", "kind").agg(F.min("o").alias("end"))
+        original = holders.join(first_change, ["owner", "kind"], "left").select(
+            "owner", "kind", F.lit(None).alias("o"), "value", "end"
+        )
+        segments = seg.unionByName(
+            original.select("owner", "kind", F.col("o").cast(c.schema["o"].dataType), "value", "end")
         )
-        segments = seg.unionByName(original.select("owner", F.col("o").cast(c.schema["o"].dataType), "value", "end"))
         s = segments.select(
-            F.col("owner").alias("_h"), F.col("value").alias("_v"), F.col("o").alias("_s"), F.col("end").alias("_e")
+            F.col("owner").alias("_h"), F.col("kind").alias("_k"), F.col("value").alias("_v"),
+            F.col("o").alias("_s"), F.col("end").alias("_e"),
         )
-        hit = c.join(s, c.value == s._v).filter(
+        hit = c.join(s, (c.value == s._v) & (c.kind == s._k)).filter(
             (F.col("_h") != F.col("owner"))
             & (F.col("_s").isNull() | (F.col("_s") < F.col("o")))
             & (F.col("_e").isNull() | (F.col("_e") > F.col("o")))
@@ -629,16 +636,16 @@ def insert_rows(t: Tables, name: str, rows: DataFrame) -> ChangeResult:
         kcol = F.to_json(F.struct(*keys))
         claims = cand.select(
             F.col("request_id").alias("rid"), _order(rid="request_id").alias("o"),
-            F.col("request_id").alias("owner"), kcol.alias("value"),
+            F.col("request_id").alias("owner"), F.lit("key").alias("kind"), kcol.alias("value"),
         )
         for u in uniques:
             claims = claims.unionByName(
                 cand.select(
                     F.col("request_id").alias("rid"), _order(rid="request_id").alias("o"),
-                    F.col("request_id").alias("owner"), F.concat(F.lit(f"{u}="), F.col(u)).alias("value"),
+                    F.col("request_id").alias("owner"), F.lit(u).alias("kind"), F.col(u).cast("string").alias("value"),
                 )
             )
-        holders = claims.limit(0).select("owner", "value")
+        holders = claims.limit(0).select("owner", "kind", "value")
         settled = settle_unique_claims(claims, holders)
         firsts = settled.groupBy("rid").agg(F.min(F.col("ok").cast("int")).alias("_ok")).select(
             F.col("rid").alias("request_id"), (F.col("_ok") == 1).alias("_ok")

@@ -48,3 +48,74 @@ remove_from_library = _run(ch.remove_from_library, "remove_from_library")
 update_last_played = _run(ch.update_last_played, "update_last_played")
 register_users = _run(ch.register_users, "register_users")
 update_profiles = _run(ch.update_profiles, "update_profiles")
+
+
+# Phases of a full replay, in causal order: accounts, then playlists and library
+# items, then their contents, then likes and plays, and deletes last.
+REPLAY_PHASES = (
+    ("register_users", ch.register_users),
+    ("update_profiles", ch.update_profiles),
+    ("create_playlists", ch.create_playlists),
+    ("edit_playlists", ch.edit_playlists),
+    ("add_to_library", ch.add_to_library),
+    ("remove_from_library", ch.remove_from_library),
+    ("add_playlist_tracks", ch.add_playlist_tracks),
+    ("remove_playlist_tracks", ch.remove_playlist_tracks),
+    ("toggle_likes", ch.toggle_likes),
+    ("update_last_played", ch.update_last_played),
+    ("delete_playlists", ch.delete_playlists),
+)
+
+REPLAYED_TABLES = ("users", "playlists", "playlist_user", "playlist_tracks")
+
+
+def _done(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(f"{path}/outcomes.parquet/_SUCCESS")
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def apply_app_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Replay the whole event log into the stored library tables, phase by phase.
+
+    Every phase reads the tables the previous phase wrote, so lineage never
+    grows across phases.  A phase whose outputs are complete is skipped on a
+    re-run: the job restarts where it stopped.  Returns request counts per
+    phase and outcome.
+    """
+    import hashlib
+
+    from pyspark.sql import functions as F
+
+    from trackframe.sources.tables import read_table
+
+    base = out_dir or work_dir(spark, "apply_app_events", hashlib.md5(data_dir.encode()).hexdigest()[:16])
+    t = Tables(spark, data_dir)
+    summaries = []
+    for i, (name, job) in enumerate(REPLAY_PHASES):
+        folder = f"{base}/{i:02d}_{name}"
+        if not _done(spark, folder):
+            result = job(t)
+            for table in result.tables:
+                write_table(result.tables[table], table, folder)
+            for extra, df in result.extra.items():
+                df.write.mode("overwrite").parquet(f"{folder}/{extra}.parquet")
+            result.outcomes.write.mode("overwrite").parquet(f"{folder}/outcomes.parquet")
+        changed = {}
+        for table in REPLAYED_TABLES:
+            try:
+                changed[table] = read_table(spark, table, folder)
+                changed[table].schema
+            except Exception:
+                changed.pop(table, None)
+        t = t.replace(**changed)
+        outcomes = spark.read.parquet(f"{folder}/outcomes.parquet")
+        col = "outcome" if "outcome" in outcomes.columns else None
+        counts = outcomes.groupBy(F.col(col) if col else F.lit("applied").alias("outcome")).count()
+        summaries.append(counts.select(F.lit(i).alias("phase"), F.lit(name).alias("job"), "outcome", F.col("count").alias("requests")))
+    final = f"{base}/final"
+    for table in REPLAYED_TABLES:
+        write_table(t.get(table), table, final)
+    from functools import reduce
+
+    return reduce(DataFrame.unionByName, summaries)
