@@ -110,20 +110,35 @@ def album_kind(t: Tables) -> DataFrame:
 
 
 def song_counts(t: Tables) -> DataFrame:
-    """Number of cards per playlist (0 when empty), album and artist."""
-    cards = catalog_cards(t)
-    per_playlist = playlist_songs(t, cards).groupBy("playlist_id").agg(F.count(F.lit(1)).alias("n"))
+    """Number of cards per playlist (0 when empty), album and artist.
+
+    A card is one track with at least one joinable credit, so each count is
+    the number of distinct such tracks per key.  The counts come from key
+    columns alone: no card is folded, and each count is a partial/final
+    aggregate over distinct (key, track) pairs.
+    """
+    credits = joined_credits(t).select("track_id", "album_id")
+    shown = credits.select("track_id").distinct()
+    held = t.playlist_tracks.join(t.playlist_user.select("playlist_id").distinct(), "playlist_id", "left_semi")
+    per_playlist = (
+        held.join(shown, "track_id", "left_semi")
+        .select("playlist_id", "track_id")
+        .distinct()
+        .groupBy("playlist_id")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
     playlists = t.playlists.select(F.col("id").alias("playlist_id"))
     p = playlists.join(per_playlist, "playlist_id", "left").select(
         F.lit("playlist").alias("kind"),
         F.col("playlist_id").alias("parent_id"),
         F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"),
     )
-    a = album_songs(t).groupBy("album_key").agg(F.count(F.lit(1)).alias("n")).select(
-        F.lit("album").alias("kind"), F.col("album_key").alias("parent_id"), "n"
+    a = credits.distinct().groupBy("album_id").agg(F.count(F.lit(1)).alias("n")).select(
+        F.lit("album").alias("kind"), F.col("album_id").alias("parent_id"), "n"
     )
-    r = artist_songs(t, cards).groupBy("for_artist_id").agg(F.count(F.lit(1)).alias("n")).select(
-        F.lit("artist").alias("kind"), F.col("for_artist_id").alias("parent_id"), "n"
+    credited = t.songs.select("artist_id", "track_id").distinct().join(shown, "track_id", "left_semi")
+    r = credited.groupBy("artist_id").agg(F.count(F.lit(1)).alias("n")).select(
+        F.lit("artist").alias("kind"), F.col("artist_id").alias("parent_id"), "n"
     )
     return p.unionByName(a).unionByName(r)
 
