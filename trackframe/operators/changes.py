@@ -31,6 +31,7 @@ from trackframe import schemas
 from trackframe.functions.columns import bangkok_time, uuid_from
 from trackframe.operators.events import requests, valid_date, validate_users
 from trackframe.operators.library import liked_playlist, owners
+from trackframe.session import checkpoint_dir
 from trackframe.sources.tables import Tables
 
 APPLIED = "applied"
@@ -240,7 +241,9 @@ def _liked_targets(t: Tables, valid: DataFrame) -> tuple[DataFrame, DataFrame, D
 
 def like_tracks(t: Tables) -> ChangeResult:
     """Add liked tracks to each user's liked playlist, creating it when missing."""
-    r = _known_user(t, requests(t.app_events, "like", parse_body=False))
+    # The requests feed four written outputs; cut lineage so the log is scanned once.
+    checkpoint_dir(t.spark)
+    r = _known_user(t, requests(t.app_events, "like", parse_body=False)).checkpoint()
     valid = r.filter(F.col("_known") & F.col("track_id").isNotNull())
     targets, new_playlists, new_links = _liked_targets(t, valid)
     v = valid.join(targets, "user_id").withColumn("playlist_id", F.col("target"))
