@@ -92,7 +92,8 @@ def _present(df: DataFrame, keys: list[str], flag: str, stored: DataFrame) -> Da
 
 def create_playlists(t: Tables) -> ChangeResult:
     """A new playlist and its owner link for every valid create request."""
-    r = _known_user(t, requests(t.app_events, "create_playlist"))
+    checkpoint_dir(t.spark)
+    r = _known_user(t, requests(t.app_events, "create_playlist")).checkpoint()
     out = r.withColumn(
         "outcome",
         _outcome((~F.col("_known"), "forbidden"), (~F.col("body_ok") | F.col("b.name").isNull(), "invalid")),
@@ -142,7 +143,8 @@ def edit_playlists(t: Tables) -> ChangeResult:
 
 def delete_playlists(t: Tables) -> ChangeResult:
     """Owners' deletes: the playlist row, its tracks and the caller's link go."""
-    r = _owned(t, _known_user(t, requests(t.app_events, "delete_playlist", parse_body=False)))
+    checkpoint_dir(t.spark)
+    r = _owned(t, _known_user(t, requests(t.app_events, "delete_playlist", parse_body=False))).checkpoint()
     r = first_per_key(r, ["user_id", "item_id"])
     out = r.withColumn(
         "outcome",
@@ -329,7 +331,8 @@ def toggle_likes(t: Tables) -> ChangeResult:
 
 def add_to_library(t: Tables) -> ChangeResult:
     """Save artists and albums; a missing playlists row gets a placeholder first."""
-    r = _known_user(t, requests(t.app_events, "save_item")).withColumn("type", F.col("b.type"))
+    checkpoint_dir(t.spark)
+    r = _known_user(t, requests(t.app_events, "save_item")).withColumn("type", F.col("b.type")).checkpoint()
     bad = ~F.coalesce(F.col("type").isin(*LIBRARY_TYPES), F.lit(False)) | F.col("item_id").isNull()
     r = r.withColumn("_valid", F.col("_known") & ~bad).withColumn("playlist_id", F.col("item_id"))
     cand = first_per_key(r.filter("_valid"), ["user_id", "playlist_id"]).select("event_id", "_first")
