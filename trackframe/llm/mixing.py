@@ -28,6 +28,11 @@ def word_count(text: Column) -> Column:
             - F.when((F.size(parts) > 1) & (F.element_at(parts, -1) == ""), 1).otherwise(0)).cast("long")
 
 
+def row_key(seed: int = 17) -> Column:
+    """What the draw depends on: a hash of the seed, a document's id and its text."""
+    return F.xxhash64(F.lit(seed), "doc_id", "text")
+
+
 def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, max_copies: float) -> DataFrame:
     """Targets per source: ``share`` of all words by weight, at most ``max_copies`` times a source's own.
 
@@ -65,7 +70,7 @@ def mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = 1.5,
     as ranked. An empty table gives an empty result.
     """
     sized = written(
-        docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), F.xxhash64(F.lit(seed), "doc_id", "text").alias("row_key")),
+        docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), row_key(seed).alias("row_key")),
         "mix-sizes",
     )
     targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, max_copies)
