@@ -30,6 +30,16 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+# Byte-level vocabularies show printable bytes as themselves and the others as characters from 256 on.
+_PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+_BYTES = {chr(b): b for b in _PRINTABLE} | {chr(256 + i): b for i, b in enumerate(sorted(set(range(256)) - set(_PRINTABLE)))}
+
+
+def byte_values(piece: str) -> bytes:
+    """The bytes that a byte-level vocabulary's entry stands for."""
+    return bytes(_BYTES[c] for c in piece)
+
+
 def _byte_level(spec: dict) -> bool:
     """Whether a tokenizer file is plain byte-level BPE, whose merges apply in the order of their ids."""
     split, model = spec.get("pre_tokenizer") or {}, spec["model"]
@@ -64,11 +74,8 @@ def load_counter(file: bytes) -> Callable[[list[str]], list[int]]:
     if _byte_level(spec):
         import tiktoken
 
-        plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-        shown = {chr(b): b for b in plain}
-        shown |= {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in plain)}
         special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        ranks = {bytes(shown[c] for c in piece): i for piece, i in spec["model"]["vocab"].items() if piece not in special}
+        ranks = {byte_values(piece): i for piece, i in spec["model"]["vocab"].items() if piece not in special}
         fast = tiktoken.Encoding("from-file", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
         def quickly(text: str) -> int:
