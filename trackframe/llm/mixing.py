@@ -18,6 +18,7 @@ from trackframe.llm.tables import documents, written
 WORD_BREAK = r"[\x20\x09-\x0D]+"
 WEIGHTS = (5, 2, 1)
 N_BANDS = 4096
+ROUNDS = 3
 
 
 def word_count(text: Column) -> Column:
@@ -56,6 +57,27 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, max
     return levels.select("source", "source_size", F.when(F.col("full"), F.col("cap")).otherwise(shared * F.col("weight")).alias("target"))
 
 
+def _gaps(ranked: DataFrame) -> DataFrame:
+    """Words that each source still lacks: a row per source."""
+    taken = F.sum(F.when(F.col("drawn"), F.col("size")).otherwise(0))
+    return ranked.groupBy(F.col("source").alias("s")).agg((F.max("goal") - taken).alias("gap"))
+
+
+def _draw(ranked: DataFrame) -> DataFrame:
+    """Take the next documents of each source's ranking, of those that fit its gap, while they fit together."""
+    fits = ~F.col("drawn") & (F.col("chance") > 0) & (F.col("size") <= F.col("gap"))
+    asked = ranked.join(F.broadcast(_gaps(ranked)), F.col("source").eqNullSafe(F.col("s"))).drop("s")
+    asked = asked.withColumn("asks", F.when(fits, F.col("size")))
+    # Words before a document in the ranking: those of whole bands, then of its own band.
+    bands = asked.groupBy("source", "band").agg(F.sum("asks").alias("words"))
+    earlier = Window.partitionBy("source").orderBy("band").rowsBetween(Window.unboundedPreceding, -1)
+    bands = bands.select(F.col("source").alias("s"), F.col("band").alias("b"), F.coalesce(F.sum("words").over(earlier), F.lit(0)).alias("before"))
+    in_band = Window.partitionBy("source", "band").orderBy("rank", "row_key").rowsBetween(Window.unboundedPreceding, 0)
+    asked = asked.withColumn("upto", F.sum("asks").over(in_band)).join(bands, F.col("source").eqNullSafe(F.col("s")) & (F.col("band") == F.col("b")))
+    taken = F.col("asks").isNotNull() & (F.col("before") + F.col("upto") <= F.col("gap"))
+    return asked.withColumn("drawn", F.col("drawn") | taken).select(*ranked.columns)
+
+
 def mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = 1.5, max_copies: int = 2, seed: int = 17) -> DataFrame:
     """How often a mix takes each document.
 
@@ -88,27 +110,18 @@ def mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = 1.5,
     ranked = ranked.withColumn("rank", F.when(F.col("chance") > 0, odds / (1 + odds)).otherwise(1.0))
     ranked = ranked.withColumn("band", F.floor(F.col("rank") * N_BANDS).cast("int"))
 
-    # Words before a document in its source's ranking: whole bands, then its own band.
-    bands = ranked.groupBy("source", "band").agg(F.sum("size").alias("words"))
-    earlier = Window.partitionBy("source").orderBy("band").rowsBetween(Window.unboundedPreceding, -1)
-    bands = bands.select(F.col("source").alias("s"), F.col("band").alias("b"), F.coalesce(F.sum("words").over(earlier), F.lit(0)).alias("before"))
-    in_band = Window.partitionBy("source", "band").orderBy("rank", "row_key").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = ranked.withColumn("upto", F.sum("size").over(in_band))
-    ranked = ranked.join(bands, F.col("source").eqNullSafe(F.col("s")) & (F.col("band") == F.col("b")))
-    ranked = written(
-        ranked.withColumn("drawn", (F.col("chance") > 0) & (F.col("before") + F.col("upto") <= F.col("goal"))).drop("s", "b", "before", "upto", "band"),
-        "mix-ranked",
-    )
+    ranked = written(ranked.withColumn("drawn", F.lit(False)), "mix-ranked")
+    # A long document may miss by far what is left of a goal. It is passed over, and the draw goes on.
+    for _ in range(ROUNDS):
+        ranked = written(_draw(ranked), "mix-drawn")
 
     # The document that best closes the gap the draw leaves.
-    left = ranked.groupBy("source").agg((F.max("goal") - F.sum(F.when(F.col("drawn"), F.col("size")).otherwise(0))).alias("gap"))
-    left = left.withColumnRenamed("source", "s")
-    rest = ranked.where(~F.col("drawn") & (F.col("chance") > 0)).join(F.broadcast(left), F.col("source").eqNullSafe(F.col("s")))
+    rest = ranked.where(~F.col("drawn") & (F.col("chance") > 0)).join(F.broadcast(_gaps(ranked)), F.col("source").eqNullSafe(F.col("s")))
     closing = rest.where(F.abs(F.col("gap") - F.col("size")) < F.col("gap")).groupBy("source").agg(
         F.min(F.struct(F.abs(F.col("gap") - F.col("size")), "rank", "row_key"))["row_key"].alias("closing"))
     closing = closing.withColumnRenamed("source", "s")
     picked = ranked.join(F.broadcast(closing), F.col("source").eqNullSafe(F.col("s")), "left")
-    copies = F.col("whole") + F.when(F.col("drawn") | (~F.col("drawn") & F.coalesce(F.col("row_key") == F.col("closing"), F.lit(False))), 1).otherwise(0)
+    copies = F.col("whole") + F.when(F.col("drawn") | F.coalesce(F.col("row_key") == F.col("closing"), F.lit(False)), 1).otherwise(0)
     return picked.select("doc_id", "row_key", "source", "size", "source_size", "target", copies.cast("int").alias("copies"))
 
 
