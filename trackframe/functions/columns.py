@@ -103,7 +103,9 @@ def parse_mood_reply(reply) -> Column:
 
 def is_json_object(text) -> Column:
     """True when the text parses as a JSON object (false for null, arrays, scalars, bad JSON)."""
-    return F.coalesce(F.json_object_keys(_c(text)).isNotNull(), F.lit(False))
+    # Within brackets, text after the object makes the whole invalid.
+    alone = F.json_array_length(F.concat(F.lit("["), _c(text), F.lit("]"))) == 1
+    return F.coalesce(F.json_object_keys(_c(text)).isNotNull() & alone, F.lit(False))
 
 
 def like_pattern(term) -> Column:

@@ -67,22 +67,14 @@ def preview_table(t: Tables, name: str, n: int = 100) -> DataFrame:
 
 def table_overview(t: Tables, names=schemas.STORED_TABLES) -> DataFrame:
     """Row count of every stored table; an unreadable table reports its error."""
-    spark = t.spark
-    parts = []
-    errors = []
+    found = []
     for name in names:
+        # A corrupt part file shows only when it is read, so each count runs on its own.
         try:
-            df = t.get(name)
-            parts.append(
-                df.agg(F.count(F.lit(1)).alias("row_count")).select(
-                    F.lit(name).alias("table_name"), "row_count", F.lit(None).cast("string").alias("error")
-                )
-            )
+            found.append((name, t.get(name).count(), None))
         except Exception as exc:
-            errors.append((name, None, f"{type(exc).__name__}: {exc}".splitlines()[0]))
-    if errors:
-        parts.append(spark.createDataFrame(errors, "table_name string, row_count long, error string"))
-    return reduce(DataFrame.unionByName, parts)
+            found.append((name, None, f"{type(exc).__name__}: {exc}".splitlines()[0]))
+    return t.spark.createDataFrame(found, "table_name string, row_count long, error string")
 
 
 def _dangling(values: DataFrame, targets: DataFrame, relation: str, on=("v",)) -> DataFrame:
@@ -144,7 +136,7 @@ def split_valid(df: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
     required = keys + list(schemas.NOT_NULL.get(name, ()))
     missing = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in required])
     data = df.withColumn("_null", missing)
-    dup_keys = data.filter(~F.col("_null")).groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1")
+    dup_keys = data.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1")
     flagged = data.join(dup_keys.select(*keys, F.lit(True).alias("_dupkey")), keys, "left")
     reason = F.when(F.col("_null"), "null_required").when(F.col("_dupkey").isNotNull(), "duplicate_key")
     for col in schemas.UNIQUE_COLUMNS.get(name, ()):
@@ -186,3 +178,22 @@ def split_warehouse(df: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
     clean = df.filter(~bad)
     rejected = df.filter(bad).select(F.lit(name).alias("table_name"), F.lit("null_required").alias("reason"), *cols)
     return clean, rejected
+
+
+def dangling_rows(t: Tables) -> tuple[DataFrame, DataFrame]:
+    """Library links and playlist tracks, each with a ``reason`` if it points at nothing.
+
+    ``no_item``: the library item or playlist is gone. ``no_member``: its user or track is.
+    """
+
+    def flagged(df: DataFrame, targets: DataFrame, on: list[str], flag: str) -> DataFrame:
+        return df.join(targets.distinct().withColumn(flag, F.lit(True)), on, "left")
+
+    kind = F.when(F.col("type") == "artist", "artist").when(F.col("type").isin("single", "composite"), "album").otherwise("playlist")
+    items = [df.select(F.col("id").alias("playlist_id"), F.lit(k).alias("_kind")) for k, df in (("artist", t.artists), ("album", t.albums), ("playlist", t.playlists))]
+    links = flagged(t.playlist_user.withColumn("_kind", kind), reduce(DataFrame.unionByName, items), ["playlist_id", "_kind"], "_item")
+    links = flagged(links, t.users.select(F.col("id").alias("user_id")), ["user_id"], "_member")
+    tracks = flagged(t.playlist_tracks, t.playlists.select(F.col("id").alias("playlist_id")), ["playlist_id"], "_item")
+    tracks = flagged(tracks, t.songs.select("track_id"), ["track_id"], "_member")
+    reason = F.when(F.col("_item").isNull(), "no_item").when(F.col("_member").isNull(), "no_member").alias("reason")
+    return links.select(*t.playlist_user.columns, reason), tracks.select(*t.playlist_tracks.columns, reason)

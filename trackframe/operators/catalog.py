@@ -206,3 +206,15 @@ def track_dataset(t: Tables) -> DataFrame:
         "danceability", "energy", "key", "loudness", "mode", "speechiness", "acousticness",
         "instrumentalness", "liveness", "valence", "tempo", "time_signature", "track_genre",
     )
+
+
+def number_tracks(t: Tables) -> DataFrame:
+    """The place of every track in every playlist, album and artist list, from 1."""
+    cards = catalog_cards(t)
+    lists = (
+        ("playlist", playlist_songs(t, cards), "playlist_id"),
+        ("album", album_songs(t), "album_key"),
+        ("artist", artist_songs(t, cards), "for_artist_id"),
+    )
+    parts = [df.select(F.lit(kind).alias("kind"), F.col(parent).alias("parent_id"), "id", "position") for kind, df, parent in lists]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])

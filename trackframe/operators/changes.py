@@ -36,7 +36,6 @@ from trackframe.sources.tables import Tables
 
 APPLIED = "applied"
 LIBRARY_TYPES = ("artist", "single", "composite")
-MAX_ROUNDS = 64
 
 
 @dataclass
@@ -249,7 +248,8 @@ def like_tracks(t: Tables) -> ChangeResult:
     valid = r.filter(F.col("_known") & F.col("track_id").isNotNull())
     targets, new_playlists, new_links = _liked_targets(t, valid)
     v = valid.join(targets, "user_id").withColumn("playlist_id", F.col("target"))
-    v = first_per_key(v, ["user_id", "track_id"])
+    # Two users may share a liked playlist, so the playlist decides who was first.
+    v = first_per_key(v, ["playlist_id", "track_id"])
     v = _present(v, ["playlist_id", "track_id"], "_stored", t.playlist_tracks)
     v = v.withColumn("_v_outcome", F.when(F.col("_stored") | ~F.col("_first"), "conflict").otherwise(APPLIED))
     out = r.join(v.select("event_id", "_v_outcome"), "event_id", "left").withColumn(
@@ -309,13 +309,16 @@ def toggle_likes(t: Tables) -> ChangeResult:
     known = _known_user(t, state).filter("_known")
     liked = known.filter("is_liked").withColumn("event_id", F.col("decided_by")).withColumn("ts", F.col("decided_at"))
     targets, new_playlists, new_links = _liked_targets(t, liked)
-    add = liked.join(targets, "user_id").select(F.col("target").alias("playlist_id"), "track_id", "local_ts")
-    add = add.join(t.playlist_tracks.select("playlist_id", "track_id"), ["playlist_id", "track_id"], "left_anti")
+    # Holders of a shared liked playlist may differ: their final states apply in time order,
+    # so a track stays if it was liked after its last unlike.
+    when = F.struct("decided_at", "decided_by", "local_ts")
+    likes = liked.join(targets, "user_id").select(F.col("target").alias("playlist_id"), "track_id", when.alias("at"))
     existing = liked_playlist(t).select("user_id", "playlist_id")
-    drop = known.filter(~F.col("is_liked")).join(existing, "user_id").select("playlist_id", "track_id")
-    tracks = t.playlist_tracks.join(drop, ["playlist_id", "track_id"], "left_anti").unionByName(
-        add.select("playlist_id", "track_id", F.col("local_ts").alias("date_added"))
-    )
+    drop = known.filter(~F.col("is_liked")).join(existing, "user_id").groupBy("playlist_id", "track_id").agg(F.max(when).alias("last"))
+    add = likes.join(drop, ["playlist_id", "track_id"], "left").filter(F.col("last").isNull() | (F.col("at") > F.col("last")))
+    add = add.groupBy("playlist_id", "track_id").agg(F.min("at")["local_ts"].alias("date_added"))
+    kept = t.playlist_tracks.join(drop, ["playlist_id", "track_id"], "left_anti")
+    tracks = kept.unionByName(add.join(kept, ["playlist_id", "track_id"], "left_anti"))
     return ChangeResult(
         state.select("user_id", "track_id", "is_liked", "decided_by"),
         {
@@ -457,27 +460,30 @@ def register_users(t: Tables, cover: str = schemas.DEFAULT_LIKED_COVER) -> Chang
     )
 
 
-def settle_unique_claims(claims: DataFrame, holders: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def settle_unique_claims(claims: DataFrame, holders: DataFrame) -> DataFrame:
     """Decide which value changes succeed when values must stay unique.
 
     ``claims``: ``(rid, o, owner, value)`` requests in order ``o`` by which
-    ``owner`` sets its value (null ``value``: the request changes nothing here
-    and always succeeds).  ``holders``: ``(owner, value)`` before any request.
+    ``owner`` sets its value (null ``value``: the request always succeeds; it
+    gives up the owner's value if the optional ``sets`` is true, else it changes
+    nothing here).  ``holders``: ``(owner, value)`` before any request.
     A claim conflicts when another owner holds the value at that moment.
     Returns ``(rid, ok)``.
 
     Each round assumes the previous round's outcomes, rebuilds every owner's
     value timeline from the successful claims, and re-checks all claims with
     joins.  A claim's outcome depends only on earlier claims, so once the first
-    ``i`` claims are right they stay right: the rounds converge.
+    ``i`` claims are right they stay right: each round settles one more at least.
     """
     if "kind" not in claims.columns:
         claims = claims.withColumn("kind", F.lit("value"))
     if "kind" not in holders.columns:
         holders = holders.withColumn("kind", F.lit("value"))
-    c = claims.filter(F.col("value").isNotNull()).select("rid", "o", "owner", "kind", "value").checkpoint()
+    if "sets" not in claims.columns:
+        claims = claims.withColumn("sets", F.lit(False))
+    c = claims.filter(F.col("value").isNotNull() | F.col("sets")).select("rid", "o", "owner", "kind", "value").checkpoint()
     ok = c.select("rid").distinct().withColumn("ok", F.lit(True))
-    for _ in range(max_rounds):
+    while True:
         applied = c.join(ok.filter("ok"), "rid").select("owner", "kind", "o", "value")
         # Each owner's value of a kind holds from its claim until the owner's next successful claim of that kind.
         w = Window.partitionBy("owner", "kind").orderBy("o")
@@ -507,7 +513,6 @@ def settle_unique_claims(claims: DataFrame, holders: DataFrame, max_rounds: int
         ok = new_ok
         if done:
             return claims.select("rid").distinct().join(ok, "rid", "left").select("rid", F.coalesce(F.col("ok"), F.lit(True)).alias("ok"))
-    raise RuntimeError(f"unique-value claims did not settle in {max_rounds} rounds")
 
 
 def update_profiles(t: Tables) -> ChangeResult:
@@ -672,6 +677,8 @@ def update_rows(t: Tables, name: str, rows: DataFrame) -> ChangeResult:
     keys = list(schemas.key_of(name))
     fields = [f.name for f in schemas.STORED_SCHEMAS[name].fields]
     others = [c for c in fields if c not in keys]
+    if not others:
+        return _invalid_all(rows)
     cols, bad_cast = _typed(F.col("values"), name)
     supplied = {c: F.map_contains_key(F.col("values"), c) for c in fields}
     has_keys = reduce(lambda a, b: a & b, [supplied[k] for k in keys])
@@ -690,7 +697,7 @@ def update_rows(t: Tables, name: str, rows: DataFrame) -> ChangeResult:
         cand = r.filter(F.col("_static") == APPLIED)
         claims = cand.select(
             F.col("request_id").alias("rid"), _order(rid="request_id").alias("o"), F.col("id").alias("owner"),
-            F.when(F.col("_s_email"), F.col("email")).alias("value"),
+            F.when(F.col("_s_email"), F.col("email")).alias("value"), F.col("_s_email").alias("sets"),
         )
         holders = t.users.select(F.col("id").alias("owner"), F.col("email").alias("value"))
         settled = settle_unique_claims(claims, holders)

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trackframe import schemas
 from trackframe.operators import admin
 from trackframe.operators.catalog import track_dataset
 from trackframe.session import work_dir
 from trackframe.sources.dataset_csv import read_dataset_csv, write_dataset_csv
-from trackframe.sources.tables import Tables
+from trackframe.sources.tables import Tables, write_table
 
 
 def list_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,13 +40,13 @@ def catalog_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_stored_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load, check and write the eight stored tables with a quarantine."""
-    out = out_dir or work_dir(spark, "load_stored_tables")
+    out = out_dir or work_dir(spark, "load_stored_tables", fresh=True)
     return admin.load_tables(spark, Tables(spark, data_dir), out, schemas.STORED_TABLES, admin.split_valid)
 
 
 def load_warehouse_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load, check and write the recommendation warehouse tables."""
-    out = out_dir or work_dir(spark, "load_warehouse_tables")
+    out = out_dir or work_dir(spark, "load_warehouse_tables", fresh=True)
     return admin.load_tables(
         spark, Tables(spark, data_dir), out, ("recommend", "emotion_recommend"), admin.split_warehouse
     )
@@ -53,13 +54,25 @@ def load_warehouse_tables(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 def track_dataset_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the track dataset as CSV and report the rows written."""
-    out = out_dir or work_dir(spark, "track_dataset_export")
+    out = out_dir or work_dir(spark, "track_dataset_export", fresh=True)
     n = write_dataset_csv(track_dataset(Tables(spark, data_dir)), f"{out}/dataset_csv")
     return spark.createDataFrame([(n,)], "rows_written long")
 
 
 def dataset_csv_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the dataset CSV, then read it back with the declared schema."""
-    out = out_dir or work_dir(spark, "dataset_csv_roundtrip")
+    out = out_dir or work_dir(spark, "dataset_csv_roundtrip", fresh=True)
     write_dataset_csv(track_dataset(Tables(spark, data_dir)), f"{out}/dataset_csv")
     return read_dataset_csv(spark, f"{out}/dataset_csv")
+
+
+def purge_dangling_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the library tables without rows that point at nothing; returns the removed rows."""
+    out = out_dir or work_dir(spark, "purge_dangling_rows", fresh=True)
+    removed = []
+    for name, member, rows in zip(("playlist_user", "playlist_tracks"), ("user_id", "track_id"), admin.dangling_rows(Tables(spark, data_dir)), strict=True):
+        rows.write.parquet(f"{out}/checked/{name}.parquet")
+        rows = spark.read.schema(rows.schema).parquet(f"{out}/checked/{name}.parquet")
+        write_table(rows.where("reason is null").drop("reason"), name, out)
+        removed.append(rows.where("reason is not null").select(F.lit(name).alias("table_name"), "playlist_id", F.col(member).alias("member_id"), "reason"))
+    return removed[0].unionByName(removed[1])

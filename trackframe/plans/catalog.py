@@ -67,3 +67,8 @@ def up_next(spark: SparkSession, data_dir: str) -> DataFrame:
 def track_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """The denormalised 20-column track dataset."""
     return catalog.track_dataset(Tables(spark, data_dir))
+
+
+def number_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of every track in every list."""
+    return catalog.number_tracks(Tables(spark, data_dir))

@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from trackframe.operators import changes as ch
-from trackframe.session import work_dir
-from trackframe.sources.tables import Tables, write_table
+from trackframe.session import input_mark, path_exists, resume_dir, work_dir
+from trackframe.sources.tables import Tables, table_path, write_table
 
 
 def write_result(spark: SparkSession, result: ch.ChangeResult, out_dir: str) -> DataFrame:
@@ -27,7 +27,7 @@ def write_result(spark: SparkSession, result: ch.ChangeResult, out_dir: str) ->
 
 def _run(job, name: str):
     def run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-        out = out_dir or work_dir(spark, name)
+        out = out_dir or work_dir(spark, name, fresh=True)
         return write_result(spark, job(Tables(spark, data_dir)), out)
 
     run.__name__ = name
@@ -69,12 +69,6 @@ REPLAY_PHASES = (
 REPLAYED_TABLES = ("users", "playlists", "playlist_user", "playlist_tracks")
 
 
-def _done(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(f"{path}/outcomes.parquet/_SUCCESS")
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def apply_app_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Replay the whole event log into the stored library tables, phase by phase.
 
@@ -83,18 +77,16 @@ def apply_app_events(spark: SparkSession, data_dir: str, out_dir: str | None = N
     re-run: the job restarts where it stopped.  Returns request counts per
     phase and outcome.
     """
-    import hashlib
-
     from pyspark.sql import functions as F
 
     from trackframe.sources.tables import read_table
 
-    base = out_dir or work_dir(spark, "apply_app_events", hashlib.md5(data_dir.encode()).hexdigest()[:16])
+    base = out_dir or f"{resume_dir(spark, 'apply_app_events', data_dir)}/{input_mark(spark, *(table_path(data_dir, n) for n in ('app_events', *REPLAYED_TABLES)))}"
     t = Tables(spark, data_dir)
     summaries = []
     for i, (name, job) in enumerate(REPLAY_PHASES):
         folder = f"{base}/{i:02d}_{name}"
-        if not _done(spark, folder):
+        if not path_exists(spark, f"{folder}/outcomes.parquet/_SUCCESS"):
             result = job(t)
             for table in result.tables:
                 write_table(result.tables[table], table, folder)
@@ -103,11 +95,8 @@ def apply_app_events(spark: SparkSession, data_dir: str, out_dir: str | None = N
             result.outcomes.write.mode("overwrite").parquet(f"{folder}/outcomes.parquet")
         changed = {}
         for table in REPLAYED_TABLES:
-            try:
+            if path_exists(spark, table_path(folder, table)):
                 changed[table] = read_table(spark, table, folder)
-                changed[table].schema
-            except Exception:
-                changed.pop(table, None)
         t = t.replace(**changed)
         outcomes = spark.read.parquet(f"{folder}/outcomes.parquet")
         col = "outcome" if "outcome" in outcomes.columns else None

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trackframe.operators import columns_jobs as cj
 from trackframe.operators import events as ev
 from trackframe.operators import library as lib
+from trackframe.session import work_dir
 from trackframe.sources.tables import Tables
 
 
@@ -90,15 +92,28 @@ def resolve_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return lib.resolve_users(Tables(spark, data_dir))
 
 
-def validate_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sign-up payloads with a rejection reason (null when valid)."""
+def _split(checked: DataFrame, verdict: str, good: Column, name: str, out_dir: str | None) -> DataFrame:
+    """Write accepted rows and, with their verdict, rejected ones; return all as written."""
+    spark = checked.sparkSession
+    out = out_dir or work_dir(spark, name, fresh=True)
+    checked.write.parquet(f"{out}/checked.parquet")
+    rows = spark.read.schema(checked.schema).parquet(f"{out}/checked.parquet")
+    rows.where(good).drop(verdict).write.parquet(f"{out}/accepted.parquet")
+    rows.where(~good).write.parquet(f"{out}/rejected.parquet")
+    return rows
+
+
+def validate_users(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Sign-up payloads with a rejection reason (null when valid); writes valid and rejected rows."""
     v = ev.validate_users(Tables(spark, data_dir).app_events)
-    return v.select("event_id", "username", "email", "birthdate", "gender", "reason")
+    v = v.select("event_id", "username", "email", "birthdate", "gender", "reason")
+    return _split(v, "reason", F.col("reason").isNull(), "validate_users", out_dir)
 
 
-def clean_app_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct events with a usability status."""
-    return ev.clean_app_events(Tables(spark, data_dir).app_events)
+def clean_app_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Distinct events with a usability status; writes clean and quarantined events."""
+    checked = ev.clean_app_events(Tables(spark, data_dir).app_events)
+    return _split(checked, "status", F.col("status") == "ok", "clean_app_events", out_dir)
 
 
 def local_time(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,28 +1,22 @@
 """Streaming jobs run to completion over a folder's event log (available-now trigger).
 
-State, checkpoints and sink folders live under the session's shared
-checkpoint folder, keyed by the input folder, so a re-run resumes from the
-checkpoint instead of starting over.
+State, checkpoints and sink folders live under the configured checkpoint folder,
+keyed by the input folder, so a run in a new session resumes from the checkpoint
+instead of starting over.
 """
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 
-from trackframe.session import work_dir
+from trackframe.session import resume_dir
 from trackframe.sources.tables import Tables, table_path, write_table
 from trackframe.streaming import last_played, likes
 
 
-def _folder(spark: SparkSession, job: str, data_dir: str) -> str:
-    return work_dir(spark, job, hashlib.md5(data_dir.encode()).hexdigest()[:16])
-
-
 def stream_last_played(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream play events into last-played times; writes the upserted playlist_user table."""
-    base = out_dir or _folder(spark, "stream_last_played", data_dir)
+    base = out_dir or resume_dir(spark, "stream_last_played", data_dir)
     links = Tables(spark, data_dir).playlist_user
     q = last_played.start(spark, table_path(data_dir, "app_events"), links, f"{base}/updates", f"{base}/checkpoint")
     q.awaitTermination()
@@ -32,7 +26,7 @@ def stream_last_played(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def stream_likes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream like and unlike events into the liked-state table."""
-    base = out_dir or _folder(spark, "stream_likes", data_dir)
+    base = out_dir or resume_dir(spark, "stream_likes", data_dir)
     q = likes.start(spark, table_path(data_dir, "app_events"), f"{base}/updates", f"{base}/checkpoint")
     q.awaitTermination()
     likes.current(spark, f"{base}/updates").write.mode("overwrite").parquet(f"{base}/liked_state.parquet")

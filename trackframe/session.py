@@ -8,6 +8,7 @@ unset (tests and laptops).
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -56,6 +57,34 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc._jsc.sc().getCheckpointDir().get()
 
 
+def resume_dir(spark: SparkSession, job: str, data_dir: str) -> str:
+    """A job's folder for restart state, the same in every session that reads ``data_dir``.
+
+    It lies directly under the configured ``spark.checkpoint.dir``, so a job that
+    was stopped goes on in a new session.
+    """
+    configured = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark)
+    return f"{configured.rstrip('/')}/trackframe-resume/{job}/{hashlib.md5(data_dir.encode()).hexdigest()[:16]}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists in any file system that Spark reads."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark._jsc.hadoopConfiguration()).exists(where)
+
+
+def input_mark(spark: SparkSession, *paths: str) -> str:
+    """A digest of the sizes, numbers and times of input files, which differs once they change."""
+    seen = []
+    for path in paths:
+        where = spark._jvm.org.apache.hadoop.fs.Path(path)
+        fs = where.getFileSystem(spark._jsc.hadoopConfiguration())
+        if fs.exists(where):
+            total = fs.getContentSummary(where)
+            seen.append((path, total.getLength(), total.getFileCount(), fs.getFileStatus(where).getModificationTime()))
+    return hashlib.md5(repr(seen).encode()).hexdigest()[:16]
+
+
 def work_dir(spark: SparkSession, *parts: str, fresh: bool = False) -> str:
     """A folder under the shared checkpoint folder for a job's written tables.
 

@@ -75,23 +75,7 @@ class Tables:
             self._cache[name] = read_table(self.spark, name, self.folder)
         return self._cache[name]
 
-    def has(self, name: str) -> bool:
-        if name in self._cache:
-            return True
-        if self.folder is None:
-            return False
-        try:
-            self.get(name)
-            return True
-        except Exception:
-            return False
-
     def replace(self, **tables: DataFrame) -> "Tables":
         """A new bundle with some tables replaced."""
         merged = {**self._cache, **tables}
         return Tables(self.spark, self.folder, **merged)
-
-
-def empty(spark: SparkSession, name: str) -> DataFrame:
-    """An empty DataFrame with a table's declared schema."""
-    return spark.createDataFrame([], schemas.schema_of(name))

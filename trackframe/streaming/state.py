@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from trackframe import schemas
+from trackframe.session import path_exists
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -54,10 +55,7 @@ def run_update_stream(
     """Start an update-mode aggregation into the idempotent batch sink."""
     spark = aggregated.sparkSession
     if use_rocksdb and spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) != ROCKSDB_PROVIDER:
-        try:
-            spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
-        except Exception:
-            pass
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
     writer = (
         aggregated.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
@@ -69,7 +67,6 @@ def run_update_stream(
 
 def read_batches(spark: SparkSession, target: str, schema) -> DataFrame:
     """All micro-batch outputs written so far (empty when none)."""
-    try:
-        return spark.read.schema(schema).parquet(f"{target}/batch=*")
-    except Exception:
+    if not path_exists(spark, target):
         return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{target}/batch=*")
