@@ -14,6 +14,9 @@ from trackframe.functions.columns import iso_timestamp
 from trackframe.operators.cards import CARD_COLUMNS, catalog_cards, joined_credits, track_cards
 from trackframe.sources.tables import Tables
 
+# An artist's tracks are numbered in bands of ids that share this many first characters.
+BAND_CHARS = 2
+
 
 def playlist_songs(t: Tables, cards: DataFrame | None = None) -> DataFrame:
     """Track cards of every playlist held by at least one user, with ISO ``date_added``
@@ -49,6 +52,24 @@ def album_songs(t: Tables) -> DataFrame:
     )
 
 
+def _numbered(rows: DataFrame, key: str) -> DataFrame:
+    """Add ``position``: the place of each track id within its key, from 1.
+
+    Tracks are numbered among those whose ids begin alike, then shifted by the
+    number of tracks in earlier bands, so a key with very many tracks spreads
+    over many tasks.
+    """
+    banded = rows.withColumn("_band", F.substring("id", 1, BAND_CHARS))
+    bands = banded.groupBy(F.col(key).alias("_k"), F.col("_band").alias("_b")).agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("_k").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = bands.select("_k", "_b", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    within = F.row_number().over(Window.partitionBy(key, "_band").orderBy("id"))
+    joined = banded.withColumn("_within", within).join(
+        offsets, F.col(key).eqNullSafe(F.col("_k")) & (F.col("_band") == F.col("_b"))
+    )
+    return joined.select(*rows.columns, (F.col("_before") + F.col("_within")).cast("int").alias("position"))
+
+
 def artist_songs(t: Tables, cards: DataFrame | None = None) -> DataFrame:
     """For every credited artist id, the full cards (all co-artists) of its tracks.
 
@@ -59,8 +80,7 @@ def artist_songs(t: Tables, cards: DataFrame | None = None) -> DataFrame:
     cards = catalog_cards(t) if cards is None else cards
     pairs = t.songs.select(F.col("artist_id").alias("for_artist_id"), "track_id").distinct()
     rows = pairs.join(cards, pairs.track_id == cards.id).select("for_artist_id", *CARD_COLUMNS)
-    w = Window.partitionBy("for_artist_id").orderBy("id")
-    return rows.withColumn("position", F.row_number().over(w))
+    return _numbered(rows, "for_artist_id")
 
 
 def _album_artist_rows(t: Tables) -> DataFrame:
