@@ -82,6 +82,32 @@ def test_long_chains_of_email_claims_settle(spark):
     assert all(r.ok for r in changes.settle_unique_claims(df, holders).collect())
 
 
+def test_many_claims_on_one_email_have_one_winner(spark):
+    claims = [(i, f"u{i}", "wanted") for i in range(200)]
+    df = spark.createDataFrame(claims, "rid long, owner string, value string").withColumn("o", F.struct("rid"))
+    holders = spark.createDataFrame([("u7", "mine"), ("u9", None)], "owner string, value string")
+    assert [r.rid for r in changes.settle_unique_claims(df, holders).where("ok").collect()] == [0]
+
+
+def test_tracks_and_items_removed_and_added_again_stay(spark):
+    asked = [
+        ("add_track", "new"), ("remove_track", "old"), ("add_track", "old"), ("add_track", "old"), ("add_track", "brief"), ("remove_track", "brief"),
+        ("remove_track", "none"), ("remove_item", "album"), ("save_item", "album"), ("save_item", "single"), ("remove_item", "single")]
+    log = table(spark, "app_events", *[{
+        "event_id": i, "ts": T0 + dt.timedelta(minutes=i), "received_at": T0, "user_id": "a", "action": action,
+        "item_id": "p" if "track" in action else x, "track_id": x if "track" in action else None, "body": '{"type": "single"}'} for i, (action, x) in enumerate(asked)])
+    t = Tables(
+        spark, app_events=log, users=table(spark, "users", user("a")), playlists=table(spark, "playlists", {"id": "p", "name": "Mine"}),
+        playlist_user=table(spark, "playlist_user", *[{"playlist_id": i, "user_id": "a", "type": k, "created_at": T0} for i, k in (("p", "playlist"), ("album", "composite"))]),
+        playlist_tracks=table(spark, "playlist_tracks", {"playlist_id": "p", "track_id": "old", "date_added": T0}, {"playlist_id": "p", "track_id": "calm", "date_added": T0}))
+    tracks, items = changes.change_playlist_tracks(t), changes.change_library(t)
+    outcomes = dict(map(tuple, tracks.outcomes.union(items.outcomes).collect()))
+    assert [outcomes[i] for i in range(len(asked))] == ["applied"] * 3 + ["conflict"] + ["applied"] * 2 + ["not_found"] + ["applied"] * 4
+    found = {r.track_id: r.date_added > T0 for r in tracks.tables["playlist_tracks"].collect()}
+    assert found == {"new": True, "old": True, "calm": False}
+    assert {r.playlist_id: r.type for r in items.tables["playlist_user"].collect()} == {"p": "playlist", "album": "single"}
+
+
 def test_a_repeated_key_rejects_every_row_of_it(spark):
     rows = table(spark, "users", user("a"), user("a", username=None, email="z"), user("b"))
     clean, rejected = admin.split_valid(rows, "users")

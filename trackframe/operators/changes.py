@@ -332,6 +332,19 @@ def toggle_likes(t: Tables) -> ChangeResult:
 # ---------------------------------------------------------------- library
 
 
+def _placeholders(t: Tables, saved: DataFrame) -> DataFrame:
+    """A playlists row for each saved item that has none, named after the type it was first saved as."""
+    firsts = first_per_key(saved, ["playlist_id"]).filter("_first")
+    return firsts.join(t.playlists.select(F.col("id").alias("playlist_id")), "playlist_id", "left_anti").select(
+        F.col("playlist_id").alias("id"),
+        F.concat(F.upper(F.substring("type", 1, 1)), F.substring("type", 2, 1 << 20), F.lit(" Library Entry")).alias(
+            "name"
+        ),
+        F.concat(F.lit("Library entry for "), F.col("type")).alias("description"),
+        F.lit(None).cast("string").alias("cover_image_url"),
+    )
+
+
 def add_to_library(t: Tables) -> ChangeResult:
     """Save artists and albums; a missing playlists row gets a placeholder first."""
     checkpoint_dir(t.spark)
@@ -349,19 +362,10 @@ def add_to_library(t: Tables) -> ChangeResult:
         "playlist_id", "user_id", "type", F.col("local_ts").alias("created_at"),
         F.lit(None).cast("timestamp_ntz").alias("last_played"),
     )
-    firsts = first_per_key(ok, ["playlist_id"]).filter("_first")
-    placeholders = firsts.join(t.playlists.select(F.col("id").alias("playlist_id")), "playlist_id", "left_anti").select(
-        F.col("playlist_id").alias("id"),
-        F.concat(F.upper(F.substring("type", 1, 1)), F.substring("type", 2, 1 << 20), F.lit(" Library Entry")).alias(
-            "name"
-        ),
-        F.concat(F.lit("Library entry for "), F.col("type")).alias("description"),
-        F.lit(None).cast("string").alias("cover_image_url"),
-    )
     return ChangeResult(
         out.select("event_id", "outcome"),
         {
-            "playlists": t.playlists.unionByName(placeholders),
+            "playlists": t.playlists.unionByName(_placeholders(t, ok)),
             "playlist_user": t.playlist_user.unionByName(new_links),
         },
     )
@@ -388,6 +392,62 @@ def remove_from_library(t: Tables) -> ChangeResult:
     )
 
 
+def _in_turn(r: DataFrame, keys: list[str], stored: DataFrame, add: str, row: Column) -> tuple[DataFrame, DataFrame]:
+    """Apply valid adds and removals of single rows one after another.
+
+    Each request finds its row as the one before it with the same keys left it.
+    Returns the requests with their ``outcome``, and the table afterwards.  ``row``
+    is a struct of the other columns that an add writes.
+    """
+    adds = F.col("action") == add
+    before = F.lag(adds).over(Window.partitionBy(*keys).orderBy("ts", "event_id"))
+    r = _present(r, keys, "_stored", stored).withColumn("_held", F.coalesce(before, F.col("_stored")))
+    done = r.withColumn("outcome", _outcome((adds & F.col("_held"), "conflict"), (~adds & ~F.col("_held"), "not_found")))
+    applied = F.col("outcome") == APPLIED
+    last = done.groupBy(*keys).agg(
+        F.max_by(adds, _order()).alias("_stays"),
+        F.max_by(row, F.when(adds & applied, _order())).alias("_row"),
+        F.max(~adds & applied).alias("_removed"),
+    )
+    kept = stored.join(last.filter("_removed"), keys, "left_anti")
+    new = last.filter(F.col("_stays") & F.col("_row").isNotNull()).select(*keys, "_row.*")
+    return done, kept.unionByName(new)
+
+
+def change_playlist_tracks(t: Tables) -> ChangeResult:
+    """Owners' adds and removals of playlist tracks in time order, so a track removed and added again stays."""
+    checkpoint_dir(t.spark)
+    r = _owned(t, _known_user(t, requests(t.app_events, "add_track", "remove_track", parse_body=False)))
+    no_target = (F.col("action") == "add_track") & (F.col("track_id").isNull() | F.col("item_id").isNull())
+    static = _outcome((~F.col("_known"), "forbidden"), (no_target, "invalid"), (~F.col("_owner"), "forbidden"))
+    r = r.withColumn("playlist_id", F.col("item_id")).withColumn("_static", static).checkpoint()
+    done, tracks = _in_turn(
+        r.filter(F.col("_static") == APPLIED), ["playlist_id", "track_id"], t.playlist_tracks, "add_track",
+        F.struct(F.col("local_ts").alias("date_added")),
+    )
+    refused = r.filter(F.col("_static") != APPLIED).select("event_id", F.col("_static").alias("outcome"))
+    return ChangeResult(done.select("event_id", "outcome").unionByName(refused), {"playlist_tracks": tracks})
+
+
+def change_library(t: Tables) -> ChangeResult:
+    """Saves and removals of library items in time order, so an item removed and saved again stays."""
+    checkpoint_dir(t.spark)
+    r = _known_user(t, requests(t.app_events, "save_item", "remove_item")).withColumn("type", F.col("b.type"))
+    bad = ~F.coalesce(F.col("type").isin(*LIBRARY_TYPES), F.lit(False)) | F.col("item_id").isNull()
+    static = _outcome((~F.col("_known"), "forbidden"), ((F.col("action") == "save_item") & bad, "invalid"))
+    r = r.withColumn("playlist_id", F.col("item_id")).withColumn("_static", static).checkpoint()
+    done, links = _in_turn(
+        r.filter(F.col("_static") == APPLIED), ["user_id", "playlist_id"], t.playlist_user, "save_item",
+        F.struct("type", F.col("local_ts").alias("created_at"), F.lit(None).cast("timestamp_ntz").alias("last_played")),
+    )
+    refused = r.filter(F.col("_static") != APPLIED).select("event_id", F.col("_static").alias("outcome"))
+    saved = done.filter((F.col("action") == "save_item") & (F.col("outcome") == APPLIED))
+    return ChangeResult(
+        done.select("event_id", "outcome").unionByName(refused),
+        {"playlists": t.playlists.unionByName(_placeholders(t, saved)), "playlist_user": links},
+    )
+
+
 def last_played_updates(links: DataFrame, plays: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(updated links, forbidden plays)`` from plays ``(event_id, ts, user_id, item_id)``.
 
@@ -471,8 +531,9 @@ def settle_unique_claims(claims: DataFrame, holders: DataFrame) -> DataFrame:
     Returns ``(rid, ok)``.
 
     Each round assumes the previous round's outcomes, rebuilds every owner's
-    value timeline from the successful claims, and re-checks all claims with
-    joins.  A claim's outcome depends only on earlier claims, so once the first
+    value timeline from the successful claims, and re-checks all claims against
+    running counts of each value's holders, so many claims on one value cost no
+    more than as many on different ones.  A claim's outcome depends only on earlier claims, so once the first
     ``i`` claims are right they stay right: each round settles one more at least.
     """
     if "kind" not in claims.columns:
@@ -495,15 +556,24 @@ def settle_unique_claims(claims: DataFrame, holders: DataFrame) -> DataFrame:
         segments = seg.unionByName(
             original.select("owner", "kind", F.col("o").cast(c.schema["o"].dataType), "value", "end")
         )
-        s = segments.select(
-            F.col("owner").alias("_h"), F.col("kind").alias("_k"), F.col("value").alias("_v"),
-            F.col("o").alias("_s"), F.col("end").alias("_e"),
-        )
-        hit = c.join(s, (c.value == s._v) & (c.kind == s._k)).filter(
-            (F.col("_h") != F.col("owner"))
-            & (F.col("_s").isNull() | (F.col("_s") < F.col("o")))
-            & (F.col("_e").isNull() | (F.col("_e") > F.col("o")))
+        segments = segments.filter(F.col("value").isNotNull() & F.col("owner").isNotNull())
+
+        def marks(rows: DataFrame, at: str, turn: int, change: int, rid: Column) -> DataFrame:
+            return rows.select("owner", "kind", "value", F.col(at).alias("o"), F.lit(turn).alias("turn"), F.lit(change).alias("change"), rid.alias("rid"))
+
+        # At one moment a value is first given up, then asked for, then taken.
+        nobody = F.lit(None).cast(c.schema["rid"].dataType)
+        moments = (
+            marks(segments.filter(F.col("end").isNotNull()), "end", 0, -1, nobody)
+            .unionByName(marks(c.filter(F.col("value").isNotNull()), "o", 1, 0, F.col("rid")))
+            .unionByName(marks(segments, "o", 2, 1, nobody))
         )
+
+        def held_by(*keys: str) -> Column:
+            return F.sum("change").over(Window.partitionBy(*keys).orderBy("o", "turn").rowsBetween(Window.unboundedPreceding, 0))
+
+        others = held_by("kind", "value") - held_by("kind", "value", "owner")
+        hit = moments.withColumn("others", others).filter(F.col("rid").isNotNull() & (F.col("others") > 0))
         conflicted = hit.select("rid").distinct().withColumn("_c", F.lit(True))
         new_ok = c.select("rid").distinct().join(conflicted, "rid", "left").select(
             "rid", F.col("_c").isNull().alias("ok")

@@ -50,17 +50,16 @@ register_users = _run(ch.register_users, "register_users")
 update_profiles = _run(ch.update_profiles, "update_profiles")
 
 
-# Phases of a full replay, in causal order: accounts, then playlists and library
-# items, then their contents, then likes and plays, and deletes last.
+# Phases of a full replay, in causal order: accounts, then playlists and their
+# tracks, then library items, likes and plays, and deletes last.  Requests that can
+# undo each other share a phase, which applies them in time order.
 REPLAY_PHASES = (
     ("register_users", ch.register_users),
     ("update_profiles", ch.update_profiles),
     ("create_playlists", ch.create_playlists),
     ("edit_playlists", ch.edit_playlists),
-    ("add_to_library", ch.add_to_library),
-    ("remove_from_library", ch.remove_from_library),
-    ("add_playlist_tracks", ch.add_playlist_tracks),
-    ("remove_playlist_tracks", ch.remove_playlist_tracks),
+    ("change_playlist_tracks", ch.change_playlist_tracks),
+    ("change_library", ch.change_library),
     ("toggle_likes", ch.toggle_likes),
     ("update_last_played", ch.update_last_played),
     ("delete_playlists", ch.delete_playlists),
