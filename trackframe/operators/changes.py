@@ -11,7 +11,7 @@ earlier ones.  That order is expressed set-wise:
   ``(ts, event_id)`` per key joined back to the requests, which, unlike a
   window, never puts a hot key's requests into one task;
 * the only true chains (e-mail uniqueness while e-mails move between users)
-  are settled by a fixed-point iteration whose every step is a join; it stops
+  are settled by a fixed-point iteration over running counts; it stops
   when no outcome changes, which the time order guarantees.
 
 New ids are hashed from the request id, so a retried job produces the same
