@@ -157,7 +157,7 @@ def test_packing_places_related_documents_together():
     shard = packing.Shard()
     for i in range(12):
         words = [f"topic{i % 3}-{k}".encode() for k in range(20)] + [f"own{i}".encode()]
-        shard.add(i, bytes(4 * 25), words)
+        shard.add(i, bytes(4 * 25), Counter(words))
     by_window = defaultdict(set)
     for doc, _, _, window, _ in shard.pack(100):
         by_window[window].add(doc % 3)
@@ -170,7 +170,7 @@ def test_plain_words_encode_as_the_library_does():
     words = ["it's", "DON'T", "a1B22", "é²½", "<|endoftext|>", "x<|endoftext|>y", "ΑΣ", "İx", "..!!", "日本語", "\x1fq", "\x00a", "º1", "Éá"]
     fast, exact = packing.WordEncoder(file), Tokenizer.from_str(file.decode())
     assert fast.plain
-    got = fast.encode([[w.encode()] for w in words])
+    got = fast.encode([[w.encode()] for w in words], [Counter([w.encode()]) for w in words])
     assert got == [np.array(exact.encode(w, add_special_tokens=False).ids, "<u4").tobytes() for w in words]
 
 
