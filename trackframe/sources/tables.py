@@ -22,20 +22,20 @@ def read_table(spark: SparkSession, name: str, folder: str, fmt: str = "parquet"
     """Scan one table with its declared schema.
 
     Columns are selected and cast to the declared types, so a file written by
-    another engine (for example with zone-aware timestamps) reads the same.
+    another engine (for example with zone-aware timestamps) reads the same. A
+    file without one of the columns is an error.
     """
     schema = schemas.schema_of(name)
     path = table_path(folder, name) if fmt == "parquet" else f"{folder.rstrip('/')}/{name}"
     raw = spark.read.format(fmt).load(path)
-    present = set(raw.columns)
+    missing = [name for name in schema.names if name not in raw.columns]
+    if missing:
+        raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
     cols = []
     for field in schema.fields:
-        if field.name in present:
-            col = F.col(field.name)
-            if raw.schema[field.name].dataType != field.dataType:
-                col = col.cast(field.dataType)
-        else:
-            col = F.lit(None).cast(field.dataType)
+        col = F.col(field.name)
+        if raw.schema[field.name].dataType != field.dataType:
+            col = col.cast(field.dataType)
         cols.append(col.alias(field.name, metadata=field.metadata))
     return raw.select(*cols)
 
