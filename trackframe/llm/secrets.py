@@ -156,12 +156,13 @@ def scan_text(text: str | None) -> list[tuple[str, int, int, int]]:
 
     Depth 0 is the text itself; deeper findings carry the stretch of the
     original text that encodes them. A finding that decoding shows again at the same
-    place is listed once, at its least depth. A layer seen before is skipped,
-    so data that decodes to itself ends the search. Null and empty texts have none.
+    place is listed once, at its least depth. A layer seen before at the same place
+    is skipped, so data that decodes to itself ends the search, while each copy of a
+    repeated block is scanned. Null and empty texts have none.
     """
     if not text:
         return []
-    work, seen, found, bombs = [Layer(text)], {text}, {}, []
+    work, seen, found, bombs = [Layer(text)], {(text, 0, len(text))}, {}, []
     while work:
         layer = work.pop(0)
         for start, kind, end in find_secrets(layer.text):
@@ -174,8 +175,9 @@ def scan_text(text: str | None) -> list[tuple[str, int, int, int]]:
             deeper += _rewritten(layer, UNICODE_ESCAPE, lambda m: [(chr(int(m[1] or m[2], 16)), *m.span())])
         deeper += _unpacked(layer, bombs)
         for new in deeper:
-            if new.text not in seen:
-                seen.add(new.text)
+            key = (new.text, *new.origin(0, len(new.text)))
+            if key not in seen:
+                seen.add(key)
                 work.append(new)
     found |= {(a, 3, b): 1 for a, b in bombs}
     return [(KINDS[kind], a, b, depth) for (a, kind, b), depth in sorted(found.items())]
