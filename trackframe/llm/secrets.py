@@ -9,13 +9,14 @@ mapped back to the characters of the original text.
 from __future__ import annotations
 
 import base64
-import binascii
 import bz2
 import lzma
 import re
 import zlib
 from bisect import bisect_right
+from codecs import getincrementaldecoder
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,8 +32,12 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{16,}")
 URL_RUN = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 UNICODE_ESCAPE = re.compile(r"\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})")
-BASE64_RUN = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}")
-#: A layer that inflates beyond this many bytes is reported as a ``bomb`` and not unpacked.
+BASE64_LINE = re.compile(r"[A-Za-z0-9+/_-]+")
+BASE64_HINT = re.compile(r"[A-Za-z0-9+/_-]{20}")
+#: Base64 that may go on over line breaks; the line it begins in may hold only a few characters of it.
+BASE64_RUN = re.compile(
+    r"(?<![A-Za-z0-9+/_-])(?:[A-Za-z0-9+/_-]{1,19}+[ \t]*\r?\n[ \t]*)?[A-Za-z0-9+/_-]{20,}+(?:[ \t]*\r?\n[ \t]*[A-Za-z0-9+/_-]++)*+")
+#: Data that inflates beyond this many bytes, all levels together, is reported as a ``bomb`` and not unpacked.
 MAX_INFLATED = 1 << 25
 
 SPANS = T.ArrayType(
@@ -71,12 +76,16 @@ def find_secrets(text: str) -> list[tuple[int, int, int]]:
     return found + [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
 
 
+def _printable(text: str) -> bool:
+    return sum(c.isprintable() or c in "\t\r\n" for c in text) >= 0.9 * len(text)
+
+
 def _readable(data: bytes) -> str | None:
     try:
         text = data.decode("utf-8")
     except UnicodeDecodeError:
         return None
-    return text if text and sum(c.isprintable() or c in "\t\r\n" for c in text) >= 0.9 * len(text) else None
+    return text if text and _printable(text) else None
 
 
 def _rewritten(layer: Layer, pattern: re.Pattern, decode) -> Iterator[Layer]:
@@ -105,50 +114,125 @@ def _url_chars(m: re.Match) -> Iterator[tuple[str, int, int]]:
         at += size
 
 
-def _inflated(data: bytes) -> bytes | None:
-    """What compressed bytes hold; None if they aren't compressed. Raises OverflowError for a bomb."""
+def _decompressor(data: bytes):
+    """What unpacks a stream that begins with these bytes; None if they aren't compressed."""
     if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78" and len(data) > 2 and int.from_bytes(data[:2]) % 31 == 0:
-        unpack = zlib.decompressobj(47)
-    elif data[:3] == b"BZh":
-        unpack = bz2.BZ2Decompressor()
-    elif data[:6] == b"\xfd7zXZ\x00":
-        unpack = lzma.LZMADecompressor()
-    else:
-        return None
-    try:
-        out = unpack.decompress(data, MAX_INFLATED + 1)
-    except (zlib.error, OSError, lzma.LZMAError, EOFError):
-        return None
-    if len(out) > MAX_INFLATED:
-        raise OverflowError
-    return out
+        return zlib.decompressobj(47)
+    if data[:3] == b"BZh":
+        return bz2.BZ2Decompressor()
+    return lzma.LZMADecompressor() if data[:6] == b"\xfd7zXZ\x00" else None
 
 
-def _unpacked(layer: Layer, bombs: list[tuple[int, int]]) -> Iterator[Layer]:
-    """A layer for each base64 run that holds a text, compressed or not."""
-    for m in BASE64_RUN.finditer(layer.text):
-        run = m[0].replace("-", "+").replace("_", "/")
-        try:
-            data = base64.b64decode(run + "=" * (-len(run) % 4))
-        except binascii.Error:
-            continue
-        try:
-            inner = _inflated(data)
-        except OverflowError:
-            bombs.append(layer.origin(*m.span()))
-            continue
-        if (text := _readable(data if inner is None else inner)) is None:
-            continue
-        if inner is not None:
-            yield Layer(text, layer, [(0, *m.span(), False)])
-            continue
-        pieces, byte = [], 0
+def _inflated(data: memoryview) -> tuple[str, int] | None:
+    """The text that compressed bytes hold, however often they were compressed, and how many bytes encode it.
+
+    Streams that follow each other are read as one. Of a damaged stream, what comes
+    before the damage counts. None if there is no text. Raises OverflowError for a bomb.
+    """
+    left, used = MAX_INFLATED, 0
+    while True:
+        parts, at = [], 0
+        while unpack := _decompressor(bytes(data[at : at + 6])):
+            try:
+                while at < len(data) and not unpack.eof:
+                    parts.append(unpack.decompress(data[at : at + 64], left + 1))
+                    at, left = min(at + 64, len(data)), left - len(parts[-1])
+                    if left < 0:
+                        raise OverflowError
+            except (zlib.error, OSError, lzma.LZMAError, EOFError):
+                break
+            at -= len(unpack.unused_data)
+        inner = b"".join(parts)
+        if not inner or inner == data:
+            return None
+        used = used or at
+        if (text := _readable(inner)) is not None:
+            return text, used
+        data = memoryview(inner)
+
+
+class Run:
+    """A base64 run of one or more lines."""
+
+    def __init__(self, m: re.Match):
+        lines = [(m.start() + w.start(), w[0]) for w in BASE64_LINE.finditer(m[0])]
+        self.starts = [start for start, _ in lines]
+        self.ends = list(accumulate(len(line) for _, line in lines))
+        self.offsets = [0, *self.ends[:-1]]
+        self.chars = "".join(line for _, line in lines).replace("-", "+").replace("_", "/")
+        self.decoded: dict[int, memoryview] = {}
+
+    def line(self, char: int) -> int:
+        return bisect_right(self.offsets, char) - 1
+
+    def place(self, char: int) -> int:
+        """Where a character of the run stands in the text."""
+        line = self.line(char)
+        return self.starts[line] + char - self.offsets[line]
+
+    def data(self, line: int) -> memoryview:
+        """The bytes from the start of a line to the end of the run."""
+        # Four characters give three bytes, so the run is decoded four times at most.
+        skip = self.offsets[line] % 4
+        if skip not in self.decoded:
+            rest = self.chars[skip:]
+            rest = rest[: len(rest) - (len(rest) % 4 == 1)]
+            self.decoded[skip] = memoryview(base64.b64decode(rest + "=" * (-len(rest) % 4)))
+        return self.decoded[skip][self.offsets[line] // 4 * 3 :]
+
+    def text(self, first: int, stop: int) -> tuple[str, int]:
+        """The text that begins in a line, and the line after its last one, ``stop`` at most."""
+        data, decoder, text, at = self.data(first), getincrementaldecoder("utf-8")(), [], 0
+        for line in range(first, stop):
+            end = (self.ends[line] - self.offsets[first]) * 6 // 8
+            try:
+                part = decoder.decode(data[at:end])
+            except UnicodeDecodeError:
+                return "".join(text), line
+            if part and not _printable(part):
+                return "".join(text), line
+            text.append(part)
+            at = end
+        return "".join(text), stop
+
+    def layer(self, text: str, first: int, parent: Layer) -> Layer:
+        """A layer for a text that begins in a line."""
+        pieces, byte, begin = [], 0, self.offsets[first]
         for i, char in enumerate(text):
             size = len(char.encode())
             # Six bits to a character of the run, eight to a byte of the text.
-            pieces.append((i, m.start() + byte * 8 // 6, m.start() + -(-(byte + size) * 8 // 6), False))
+            pieces.append((i, self.place(begin + byte * 8 // 6), self.place(begin - (-(byte + size) * 8 // 6) - 1) + 1, False))
             byte += size
-        yield Layer(text, layer, pieces)
+        return Layer(text, parent, pieces)
+
+
+def _unpacked(layer: Layer, bombs: list[tuple[int, int]]) -> Iterator[Layer]:
+    """A layer for each base64 run that holds a text, compressed or not.
+
+    Lines that decode to one text are also read one by one, since each may be an encoding of its own.
+    """
+    for m in BASE64_RUN.finditer(layer.text):
+        run, line = Run(m), 0
+        while line < len(run.starts):
+            text, after = run.text(line, len(run.starts))
+            if text:
+                if run.ends[after - 1] - run.offsets[line] >= 20:
+                    yield run.layer(text, line, layer)
+                for one in range(line, after) if after > line + 1 else ():
+                    if run.ends[one] - run.offsets[one] >= 20 and (text := run.text(one, one + 1)[0]):
+                        yield run.layer(text, one, layer)
+                line = after
+                continue
+            try:
+                found = _inflated(run.data(line))
+            except OverflowError:
+                bombs.append(layer.origin(run.starts[line], m.end()))
+                break
+            after = line + 1
+            if found:
+                after = run.line(run.offsets[line] - (-found[1] * 8 // 6) - 1) + 1
+                yield Layer(found[0], layer, [(0, run.starts[line], run.place(run.ends[after - 1] - 1) + 1, False)])
+            line = after
 
 
 def scan_text(text: str | None) -> list[tuple[str, int, int, int]]:
@@ -173,7 +257,8 @@ def scan_text(text: str | None) -> list[tuple[str, int, int, int]]:
             deeper += _rewritten(layer, URL_RUN, _url_chars)
         if "\\" in layer.text:
             deeper += _rewritten(layer, UNICODE_ESCAPE, lambda m: [(chr(int(m[1] or m[2], 16)), *m.span())])
-        deeper += _unpacked(layer, bombs)
+        if BASE64_HINT.search(layer.text):
+            deeper += _unpacked(layer, bombs)
         for new in deeper:
             key = (new.text, *new.origin(0, len(new.text)))
             if key not in seen:
