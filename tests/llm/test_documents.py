@@ -164,6 +164,28 @@ def test_packing_places_related_documents_together():
     assert all(len(topics) == 1 for topics in by_window.values())
 
 
+def test_packing_finds_related_documents_anywhere_in_the_input(spark):
+    # Documents on one subject stand 40 rows apart, and a shard holds about 20 documents.
+    texts = [" ".join(f"subject{i % 40}x{k} the of and word{(i * 7 + k) % 90}" for k in range(12)) for i in range(400)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    pieces = packing.pack_documents(docs, token_counts.tokenizer_path("word_bpe_49k.json"), length=512, shard_tokens=4000).collect()
+    by_window = defaultdict(set)
+    for r in pieces:
+        by_window[r.sequence_id].add(r.doc_id)
+    pairs = [(a, b) for own in by_window.values() for a in own for b in own if a < b]
+    assert sum(a % 40 == b % 40 for a, b in pairs) > len(pairs) / 2
+
+
+def test_packing_scores_all_words_of_a_seed():
+    shard = packing.Shard()
+    rare, others = [b"rare%d" % k for k in range(40)], [b"other%d" % k for k in range(100)]
+    for words in (rare + others, rare[:35], others, others):
+        shard.add(len(shard.keys), bytes(4), Counter(words))
+    shard.index()
+    shard.used[0] = True
+    assert list(shard.neighbours(0)) == [2, 3, 1]
+
+
 def test_plain_words_encode_as_the_library_does():
     with open(token_counts.tokenizer_path("word_bpe_49k.json"), "rb") as f:
         file = f.read()
