@@ -171,8 +171,8 @@ def near_duplicates(docs: DataFrame, percent: int = 80, shingle: int = 5) -> Dat
     Two passes look for links: the first tests, in each table key, the likeliest
     pairs that would join its members; the second all remaining pairs of
     different components whose bound allows a link. Members of a frequent key
-    are dealt into blocks. A pair at exactly 85% similarity shares no key with a chance
-    of 0.1%, and then further links mostly join it.
+    are dealt into blocks. A pair shares no key with a chance of 0.43% at 80% similarity
+    and 0.09% at 85%; it is missed then, unless further links join it.
     """
     def tabled(df: DataFrame) -> DataFrame:
         return df.select("doc_id", F.col("text").cast("binary").alias("text"))
