@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackframe.functions.columns import format_duration
-from trackframe.sources.tables import Tables
+from trackframe.sources.tables import Ids, Tables, asked
 
 CARD_COLUMNS = ("id", "title", "artist_id", "artist", "album_id", "album", "duration", "cover_url")
 
@@ -76,13 +76,13 @@ def track_cards(credits: DataFrame, keys: tuple[str, ...] | list[str] = ()) -> D
     )
 
 
-def catalog_cards(t: Tables) -> DataFrame:
-    """The card of every track that has at least one joinable credit."""
-    return track_cards(joined_credits(t))
+def catalog_cards(t: Tables, ids: Ids = None) -> DataFrame:
+    """The card of every track (or of the tracks ``ids``) that has at least one joinable credit."""
+    return track_cards(joined_credits(t, asked(t.songs, "track_id", ids)))
 
 
-def single_artist_cards(t: Tables) -> DataFrame:
-    """One-credit card per track: the joinable credit with the smallest artist id.
+def single_artist_cards(t: Tables, ids: Ids = None) -> DataFrame:
+    """One-credit card per track (or for the tracks ``ids``): the joinable credit with the smallest artist id.
 
     This is what a per-id lookup shows when it reads one credit row; it backs
     recommendation and related-track lists.
@@ -99,7 +99,7 @@ def single_artist_cards(t: Tables) -> DataFrame:
         ),
         F.col("artist_id"),
     )
-    folded = joined_credits(t).groupBy("track_id").agg(pick.alias("p"))
+    folded = joined_credits(t, asked(t.songs, "track_id", ids)).groupBy("track_id").agg(pick.alias("p"))
     return folded.select(
         F.col("track_id").alias("id"),
         F.col("p.title").alias("title"),

@@ -2,7 +2,9 @@
 
 Each function answers what a catalog page shows for *one* id, but for all ids
 in one plan.  The per-id ``WHERE id = :id`` becomes a join or a window
-partition key.
+partition key.  ``ids`` (a list, or a DataFrame whose first column holds them)
+asks for some playlists, albums or artists only; their rows are the same as in
+the whole result, and only their tracks are read and folded.
 """
 
 from __future__ import annotations
@@ -12,21 +14,22 @@ from pyspark.sql import functions as F
 
 from trackframe.functions.columns import iso_timestamp
 from trackframe.operators.cards import CARD_COLUMNS, catalog_cards, joined_credits, track_cards
-from trackframe.sources.tables import Tables
+from trackframe.sources.tables import Ids, Tables, asked
 
 # An artist's tracks are numbered in bands of ids that share this many first characters.
 BAND_CHARS = 2
 
 
-def playlist_songs(t: Tables, cards: DataFrame | None = None) -> DataFrame:
+def playlist_songs(t: Tables, cards: DataFrame | None = None, ids: Ids = None) -> DataFrame:
     """Track cards of every playlist held by at least one user, with ISO ``date_added``
     and a ``position`` ordered by date added (nulls last), then track id.
 
     The holder test is a semi join, so a playlist with several holders is not
     multiplied; cards are folded per track before the join.
     """
-    cards = catalog_cards(t) if cards is None else cards
-    held = t.playlist_tracks.join(t.playlist_user.select("playlist_id"), "playlist_id", "left_semi")
+    holders = asked(t.playlist_user, "playlist_id", ids)
+    held = asked(t.playlist_tracks, "playlist_id", ids).join(holders.select("playlist_id"), "playlist_id", "left_semi")
+    cards = catalog_cards(t, None if ids is None else held.select("track_id")) if cards is None else cards
     rows = held.join(cards, held.track_id == cards.id).select(
         "playlist_id", *CARD_COLUMNS, F.col("date_added").alias("_added")
     )
@@ -39,9 +42,9 @@ def playlist_songs(t: Tables, cards: DataFrame | None = None) -> DataFrame:
     )
 
 
-def album_songs(t: Tables) -> DataFrame:
+def album_songs(t: Tables, ids: Ids = None) -> DataFrame:
     """Track cards of every album from that album's credits only, numbered by track id."""
-    credits = joined_credits(t).withColumn("album_key", F.col("album_id"))
+    credits = joined_credits(t, asked(t.songs, "album_id", ids)).withColumn("album_key", F.col("album_id"))
     cards = track_cards(credits, keys=("album_key",))
     w = Window.partitionBy("album_key").orderBy("id")
     return cards.select(
@@ -70,28 +73,28 @@ def _numbered(rows: DataFrame, key: str) -> DataFrame:
     return joined.select(*rows.columns, (F.col("_before") + F.col("_within")).cast("int").alias("position"))
 
 
-def artist_songs(t: Tables, cards: DataFrame | None = None) -> DataFrame:
+def artist_songs(t: Tables, cards: DataFrame | None = None, ids: Ids = None) -> DataFrame:
     """For every credited artist id, the full cards (all co-artists) of its tracks.
 
     The ``(artist_id, track_id)`` pairs come straight from ``songs`` and join the
     per-track cards on ``track_id``, so a heavily credited artist does not skew
     the card fold.
     """
-    cards = catalog_cards(t) if cards is None else cards
-    pairs = t.songs.select(F.col("artist_id").alias("for_artist_id"), "track_id").distinct()
+    pairs = asked(t.songs, "artist_id", ids).select(F.col("artist_id").alias("for_artist_id"), "track_id").distinct()
+    cards = catalog_cards(t, None if ids is None else pairs.select("track_id")) if cards is None else cards
     rows = pairs.join(cards, pairs.track_id == cards.id).select("for_artist_id", *CARD_COLUMNS)
     return _numbered(rows, "for_artist_id")
 
 
-def _album_artist_rows(t: Tables) -> DataFrame:
+def _album_artist_rows(t: Tables, ids: Ids = None) -> DataFrame:
     artists = t.artists.select(F.col("id").alias("artist_id"), F.col("name").alias("artist_name"))
-    return t.album_artists.join(artists, "artist_id")
+    return asked(t.album_artists, "album_id", ids).join(artists, "artist_id")
 
 
-def album_info(t: Tables) -> DataFrame:
+def album_info(t: Tables, ids: Ids = None) -> DataFrame:
     """Album card of every album with a joinable artist; names and ids are aligned,
     ordered by name (nulls last) then id, without de-duplication."""
-    rows = _album_artist_rows(t).groupBy("album_id").agg(
+    rows = _album_artist_rows(t, ids).groupBy("album_id").agg(
         F.array_sort(
             F.collect_list(
                 F.struct(
@@ -102,7 +105,7 @@ def album_info(t: Tables) -> DataFrame:
             )
         ).alias("a")
     )
-    albums = t.albums
+    albums = asked(t.albums, "id", ids)
     return albums.join(rows, albums.id == rows.album_id).select(
         albums.id,
         albums.name,
@@ -113,16 +116,16 @@ def album_info(t: Tables) -> DataFrame:
     )
 
 
-def artist_info(t: Tables) -> DataFrame:
+def artist_info(t: Tables, ids: Ids = None) -> DataFrame:
     """Artist card of every artist; ``image_url`` is shown as ``profile_image_url``."""
-    return t.artists.select("id", "name", F.col("image_url").alias("profile_image_url"))
+    return asked(t.artists, "id", ids).select("id", "name", F.col("image_url").alias("profile_image_url"))
 
 
-def album_kind(t: Tables) -> DataFrame:
+def album_kind(t: Tables, ids: Ids = None) -> DataFrame:
     """``composite`` for albums with more than one joined artist row, else ``single``."""
     counts = (
-        _album_artist_rows(t)
-        .join(t.albums.select(F.col("id").alias("album_id")), "album_id", "left_semi")
+        _album_artist_rows(t, ids)
+        .join(asked(t.albums, "id", ids).select(F.col("id").alias("album_id")), "album_id", "left_semi")
         .groupBy("album_id")
         .agg(F.count(F.lit(1)).alias("artist_count"))
     )
@@ -163,18 +166,18 @@ def song_counts(t: Tables) -> DataFrame:
     return p.unionByName(a).unionByName(r)
 
 
-def playlist_info(t: Tables) -> DataFrame:
+def playlist_info(t: Tables, ids: Ids = None) -> DataFrame:
     """Header of every playlist held by an existing user, from its earliest holder
     (created_at, nulls last, then smallest user id)."""
     users = t.users.select(F.col("id").alias("user_id"), F.col("username"))
-    links = t.playlist_user.join(users, "user_id")
+    links = asked(t.playlist_user, "playlist_id", ids).join(users, "user_id")
     first = links.groupBy("playlist_id").agg(
         F.min_by(
             F.struct("username", "type", "created_at", "last_played"),
             F.struct(F.col("created_at").isNull(), F.col("created_at"), F.col("user_id")),
         ).alias("h")
     )
-    p = t.playlists
+    p = asked(t.playlists, "id", ids)
     return p.join(first, p.id == first.playlist_id).select(
         p.id,
         p.name,

@@ -3,7 +3,8 @@
 ``playlist_user.playlist_id`` is polymorphic: an artist id for type
 ``artist``, an album id for ``single`` and ``composite``, otherwise a
 playlist id.  Owning a playlist means holding it with type ``playlist``.  A
-like is a track in a playlist named exactly ``Liked Songs``.
+like is a track in a playlist named exactly ``Liked Songs``.  Where a function
+takes ``ids``, they are the users asked for: a list, or a DataFrame's first column.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from trackframe.operators.cards import CARD_COLUMNS, catalog_cards
 from trackframe.operators.catalog import album_info, playlist_songs
 from trackframe.operators.events import requests
 from trackframe.schemas import DEFAULT_COVER, LIKED_SONGS
-from trackframe.sources.tables import Tables
+from trackframe.sources.tables import Ids, Tables, asked
 
 ALBUM_TYPES = ("single", "composite")
 LIBRARY_COLUMNS = (
@@ -24,17 +25,19 @@ LIBRARY_COLUMNS = (
 )
 
 
-def user_library(t: Tables) -> DataFrame:
+def user_library(t: Tables, ids: Ids = None) -> DataFrame:
     """Every library item of every existing user, with display name, cover and
     description resolved from playlists, artists or albums by the item's type."""
     users = t.users.select(F.col("id").alias("user_id"), F.col("username").alias("owner_name"))
-    links = t.playlist_user.join(users, "user_id")
-    p = t.playlists.select(
+    links = asked(t.playlist_user, "user_id", ids).join(users, "user_id")
+    # A left join can't pass over the items that nobody asked for, a semi join can.
+    items = None if ids is None else links.select("playlist_id")
+    p = asked(t.playlists, "id", items).select(
         F.col("id").alias("_pid"), F.col("name").alias("_pname"),
         F.col("cover_image_url").alias("_pcover"), F.col("description").alias("_pdesc"),
     )
-    ar = t.artists.select(F.col("id").alias("_arid"), F.col("name").alias("_arname"), F.col("image_url").alias("_arimg"))
-    al = t.albums.select(F.col("id").alias("_alid"), F.col("name").alias("_alname"), F.col("image_url").alias("_alimg"))
+    ar = asked(t.artists, "id", items).select(F.col("id").alias("_arid"), F.col("name").alias("_arname"), F.col("image_url").alias("_arimg"))
+    al = asked(t.albums, "id", items).select(F.col("id").alias("_alid"), F.col("name").alias("_alname"), F.col("image_url").alias("_alimg"))
     j = (
         links.join(p, links.playlist_id == p._pid, "left")
         .join(ar, (links.playlist_id == ar._arid) & (links.type == "artist"), "left")
@@ -125,36 +128,37 @@ def filter_library(items: DataFrame, term: str, kind: str | None = None) -> Data
     return items.filter(F.coalesce(cond, F.lit(False))).select("user_id", "id", "name", "type")
 
 
-def _liked_links(t: Tables) -> DataFrame:
-    liked = t.playlists.filter(F.col("name") == LIKED_SONGS).select(F.col("id").alias("playlist_id"))
-    return t.playlist_user.join(liked, "playlist_id", "left_semi")
+def _liked_links(t: Tables, ids: Ids = None) -> DataFrame:
+    links = asked(t.playlist_user, "user_id", ids)
+    liked = asked(t.playlists, "id", None if ids is None else links.select("playlist_id")).filter(F.col("name") == LIKED_SONGS).select(F.col("id").alias("playlist_id"))
+    return links.join(liked, "playlist_id", "left_semi")
 
 
-def liked_track_ids(t: Tables) -> DataFrame:
+def liked_track_ids(t: Tables, ids: Ids = None) -> DataFrame:
     """Raw liked ids per user: one row per (liked-playlist link, playlist track)."""
-    links = _liked_links(t).select("playlist_id", "user_id")
+    links = _liked_links(t, ids).select("playlist_id", "user_id")
     return links.join(t.playlist_tracks, "playlist_id").select("user_id", "track_id")
 
 
-def liked_tracks(t: Tables) -> DataFrame:
+def liked_tracks(t: Tables, ids: Ids = None) -> DataFrame:
     """Every user's liked tracks as cards, merged over all their Liked Songs
     playlists; ``date_added`` is the latest over those playlists."""
-    links = _liked_links(t).select("playlist_id", "user_id")
+    links = _liked_links(t, ids).select("playlist_id", "user_id")
     per_track = (
         links.join(t.playlist_tracks, "playlist_id")
         .groupBy("user_id", "track_id")
         .agg(F.max("date_added").alias("_added"))
     )
-    cards = catalog_cards(t)
+    cards = catalog_cards(t, None if ids is None else per_track.select("track_id"))
     return per_track.join(cards, per_track.track_id == cards.id).select(
         "user_id", *CARD_COLUMNS, iso_timestamp(F.col("_added")).alias("date_added")
     )
 
 
-def liked_playlist(t: Tables) -> DataFrame:
+def liked_playlist(t: Tables, ids: Ids = None) -> DataFrame:
     """The one playlist each user's likes go to: the earliest-linked Liked Songs
     playlist (created_at nulls last, then smallest playlist id)."""
-    return _liked_links(t).groupBy("user_id").agg(
+    return _liked_links(t, ids).groupBy("user_id").agg(
         F.min_by(
             F.col("playlist_id"),
             F.struct(F.col("created_at").isNull(), F.col("created_at"), F.col("playlist_id")),
@@ -205,9 +209,9 @@ def owned_requests(t: Tables) -> DataFrame:
     )
 
 
-def user_profile(t: Tables) -> DataFrame:
+def user_profile(t: Tables, ids: Ids = None) -> DataFrame:
     """Public profile of every user; never the password hash."""
-    return t.users.select("id", "username", "email", "birthdate", "gender")
+    return asked(t.users, "id", ids).select("id", "username", "email", "birthdate", "gender")
 
 
 def parse_roles_of(t: Tables) -> DataFrame:

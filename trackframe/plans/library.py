@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from trackframe.operators import columns_jobs as cj
 from trackframe.operators import events as ev
 from trackframe.operators import library as lib
+from trackframe.operators import pages
 from trackframe.session import work_dir
-from trackframe.sources.tables import Tables
+from trackframe.sources.tables import Ids, Tables
 
 
-def user_library(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_library(spark: SparkSession, data_dir: str, ids: Ids = None) -> DataFrame:
     """Every user's library items with resolved name, cover and description."""
-    return lib.user_library(Tables(spark, data_dir))
+    return lib.user_library(Tables(spark, data_dir), ids=ids)
 
 
 def library_display(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,19 +43,19 @@ def filter_library(spark: SparkSession, data_dir: str, term: str = "song", kind:
     return lib.filter_library(lib.user_library(Tables(spark, data_dir)), term, kind)
 
 
-def liked_track_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+def liked_track_ids(spark: SparkSession, data_dir: str, ids: Ids = None) -> DataFrame:
     """Raw liked track ids per user."""
-    return lib.liked_track_ids(Tables(spark, data_dir))
+    return lib.liked_track_ids(Tables(spark, data_dir), ids=ids)
 
 
-def liked_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+def liked_tracks(spark: SparkSession, data_dir: str, ids: Ids = None) -> DataFrame:
     """Every user's liked tracks as cards."""
-    return lib.liked_tracks(Tables(spark, data_dir))
+    return lib.liked_tracks(Tables(spark, data_dir), ids=ids)
 
 
-def liked_playlist(spark: SparkSession, data_dir: str) -> DataFrame:
+def liked_playlist(spark: SparkSession, data_dir: str, ids: Ids = None) -> DataFrame:
     """The playlist each user's likes are written to."""
-    return lib.liked_playlist(Tables(spark, data_dir))
+    return lib.liked_playlist(Tables(spark, data_dir), ids=ids)
 
 
 def flag_liked(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,9 +73,14 @@ def owned_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return lib.owned_requests(Tables(spark, data_dir))
 
 
-def user_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def answer_page_requests(spark: SparkSession, data_dir: str, requests: DataFrame | None = None) -> DataFrame:
+    """Rows of the requested pages only; by default those opened in the log's last seven days."""
+    return pages.answer_page_requests(Tables(spark, data_dir), requests)
+
+
+def user_profile(spark: SparkSession, data_dir: str, ids: Ids = None) -> DataFrame:
     """Public profile of every user."""
-    return lib.user_profile(Tables(spark, data_dir))
+    return lib.user_profile(Tables(spark, data_dir), ids=ids)
 
 
 def users_with_role(spark: SparkSession, data_dir: str, role: str = "admin") -> DataFrame:

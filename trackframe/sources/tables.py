@@ -8,12 +8,33 @@ Parquet scan.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackframe import schemas
 
 
+# Keys asked for: a list, the first column of a DataFrame, or None for all.
+Ids = DataFrame | Iterable[str] | None
+
+
+def asked(df: DataFrame, column: str, ids: Ids) -> DataFrame:
+    """Rows of ``df`` whose ``column`` is one of ``ids``; all rows if ``ids`` is None.
+
+    A list of ids becomes a filter that Parquet scans apply. The first column of
+    a DataFrame becomes a semi join, which broadcasts few ids and otherwise
+    filters the scan at run time, so it belongs before any fold or join of ``df``.
+    """
+    if ids is None:
+        return df
+    if isinstance(ids, DataFrame):
+        keys = ids.select(F.col(ids.columns[0]).alias("_asked"))
+        return df.join(keys, F.col(column) == F.col("_asked"), "left_semi")
+    return df.where(F.col(column).isin(list(ids)))
+
+
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
