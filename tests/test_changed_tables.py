@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -82,6 +83,50 @@ def test_long_chains_of_email_claims_settle(spark):
     assert all(r.ok for r in changes.settle_unique_claims(df, holders).collect())
 
 
+def test_a_chain_of_a_thousand_claims_settles_in_few_jobs(spark):
+    n = 1000
+    holders = spark.createDataFrame([(str(i), f"e{i}") for i in range(n)], "owner string, value string")
+    # Everyone asks for the next one's address, which is given up just before, but for one link that breaks the chain.
+    claims = [(0, "0", "free")] + [(i, str(i), f"e{i - 1}") for i in range(1, n) if i != 600]
+    df = spark.createDataFrame(claims, "rid long, owner string, value string").withColumn("o", F.struct("rid"))
+    spark.sparkContext.setJobGroup("chain", "e-mail claims")
+    failed = {r.rid for r in changes.settle_unique_claims(df, holders).where("not ok").collect()}
+    jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup("chain"))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert failed == set(range(601, n)) and jobs < 400
+
+
+def test_groups_settle_as_rounds_do(spark, monkeypatch):
+    rng = random.Random(2)
+    people = [f"u{i}" for i in range(12)]
+    holders = spark.createDataFrame([(u, f"e{i}") for i, u in enumerate(people)], "owner string, value string")
+    claims = [(i, rng.choice(people), rng.choice([None, *[f"e{k}" for k in range(16)]]), rng.random() < 0.5) for i in range(80)]
+    df = spark.createDataFrame(claims, "rid long, owner string, value string, sets boolean").withColumn("o", F.struct("rid"))
+    found = []
+    for rounds in (1, 80):
+        monkeypatch.setattr(changes, "CLAIM_ROUNDS", rounds)
+        found.append(sorted(map(tuple, changes.settle_unique_claims(df, holders).collect())))
+    value, want = {u: f"e{i}" for i, u in enumerate(people)}, []
+    for rid, owner, email, sets in claims:
+        ok = email is None or all(v != email for u, v in value.items() if u != owner)
+        if ok and (email is not None or sets):
+            value[owner] = email
+        want.append((rid, ok))
+    assert found == [want, want]
+
+
+def test_administrators_are_created_with_the_given_fields(spark):
+    t = Tables(spark, users=table(spark, "users", user("a"), user("b", roles="Admin"), user("c", roles="")))
+    asked = [(1, "a@example.org", None, None, None), (2, "b", None, None, None), (3, "c", None, None, None), (4, "new", "hash", "1990-02-03", "f"), (5, "bare", None, None, None), (6, "a", "x", None, None)]
+    ids = spark.createDataFrame(asked, "pos int, identifier string, hashed_password string, birthdate string, gender string")
+    result = changes.ensure_admins(t, ids)
+    assert {r.identifier: (r.outcome, r.roles) for r in result.outcomes.collect()} == {
+        "a@example.org": ("promoted", "user,admin"), "a": ("unchanged", "user,admin"), "b": ("unchanged", "Admin"), "c": ("promoted", "admin"), "new": ("created", "admin"), "bare": ("created", "admin")}
+    users = {r.username: r for r in result.tables["users"].collect()}
+    assert len(users) == 5 and (users["new"].hashed_password, users["new"].birthdate, users["new"].gender) == ("hash", dt.date(1990, 2, 3), "f")
+    assert all(users["bare"][c] is not None for c in schemas.NOT_NULL["users"])
+
+
 def test_many_claims_on_one_email_have_one_winner(spark):
     claims = [(i, f"u{i}", "wanted") for i in range(200)]
     df = spark.createDataFrame(claims, "rid long, owner string, value string").withColumn("o", F.struct("rid"))

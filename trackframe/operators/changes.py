@@ -11,8 +11,8 @@ earlier ones.  That order is expressed set-wise:
   ``(ts, event_id)`` per key joined back to the requests, which, unlike a
   window, never puts a hot key's requests into one task;
 * the only true chains (e-mail uniqueness while e-mails move between users)
-  are settled by a fixed-point iteration over running counts; it stops
-  when no outcome changes, which the time order guarantees.
+  are settled by a fixed-point iteration over running counts, and long ones
+  group by group.
 
 New ids are hashed from the request id, so a retried job produces the same
 rows.  Results are DataFrames; the caller writes them to a new location.
@@ -29,6 +29,7 @@ from pyspark.sql import types as T
 
 from trackframe import schemas
 from trackframe.functions.columns import bangkok_time, uuid_from
+from trackframe.operators.claims import settle_groups
 from trackframe.operators.events import requests, valid_date, validate_users
 from trackframe.operators.library import liked_playlist, owners
 from trackframe.session import checkpoint_dir
@@ -36,6 +37,10 @@ from trackframe.sources.tables import Tables
 
 APPLIED = "applied"
 LIBRARY_TYPES = ("artist", "single", "composite")
+# Rounds of the fixed-point iteration over e-mail claims. Claims that settle later form long chains.
+CLAIM_ROUNDS = 4
+# Birthdate of an administrator's account that was created without one.
+NO_BIRTHDATE = "1900-01-01"
 
 
 @dataclass
@@ -535,6 +540,8 @@ def settle_unique_claims(claims: DataFrame, holders: DataFrame) -> DataFrame:
     running counts of each value's holders, so many claims on one value cost no
     more than as many on different ones.  A claim's outcome depends only on earlier claims, so once the first
     ``i`` claims are right they stay right: each round settles one more at least.
+    Claims that are not settled after ``CLAIM_ROUNDS`` form long chains, which
+    :func:`settle_groups` decides one after another, each group in a task of its own.
     """
     if "kind" not in claims.columns:
         claims = claims.withColumn("kind", F.lit("value"))
@@ -544,7 +551,7 @@ def settle_unique_claims(claims: DataFrame, holders: DataFrame) -> DataFrame:
         claims = claims.withColumn("sets", F.lit(False))
     c = claims.filter(F.col("value").isNotNull() | F.col("sets")).select("rid", "o", "owner", "kind", "value").checkpoint()
     ok = c.select("rid").distinct().withColumn("ok", F.lit(True))
-    while True:
+    for left in reversed(range(CLAIM_ROUNDS)):
         applied = c.join(ok.filter("ok"), "rid").select("owner", "kind", "o", "value")
         # Each owner's value of a kind holds from its claim until the owner's next successful claim of that kind.
         w = Window.partitionBy("owner", "kind").orderBy("o")
@@ -579,10 +586,12 @@ def settle_unique_claims(claims: DataFrame, holders: DataFrame) -> DataFrame:
             "rid", F.col("_c").isNull().alias("ok")
         ).checkpoint()
         changed = new_ok.join(ok.withColumnRenamed("ok", "_old"), "rid").filter(F.col("ok") != F.col("_old")).limit(1)
-        done = changed.count() == 0
         ok = new_ok
-        if done:
-            return claims.select("rid").distinct().join(ok, "rid", "left").select("rid", F.coalesce(F.col("ok"), F.lit(True)).alias("ok"))
+        if changed.isEmpty():
+            break
+        if not left:
+            ok = settle_groups(c, holders).checkpoint()
+    return claims.select("rid").distinct().join(ok, "rid", "left").select("rid", F.coalesce(F.col("ok"), F.lit(True)).alias("ok"))
 
 
 def update_profiles(t: Tables) -> ChangeResult:
@@ -637,10 +646,17 @@ def has_admin(roles: Column) -> Column:
 def ensure_admins(t: Tables, identifiers: DataFrame) -> ChangeResult:
     """Make each identifier (``pos``, ``identifier``; applied in ``pos`` order) an
     administrator: promote the smallest-id user whose username or e-mail equals
-    it, or create an account."""
+    it, or create an account with the identifier's further fields.
+
+    ``identifiers`` may hold ``hashed_password``, ``birthdate`` and ``gender`` for
+    new accounts. Without a password hash nobody can sign in, and a missing
+    birthdate becomes ``NO_BIRTHDATE``, since the column is never null."""
     from trackframe.operators.library import resolve_identifiers
 
-    ids = identifiers.groupBy("identifier").agg(F.min("pos").alias("pos"))
+    given = {"hashed_password": F.lit(""), "birthdate": F.lit(NO_BIRTHDATE).cast("date"), "gender": F.lit(None).cast("string")}
+    fields = [(F.coalesce(F.col(c).cast(schemas.STORED_SCHEMAS["users"][c].dataType), default) if c in identifiers.columns else default).alias(c) for c, default in given.items()]
+    supplied = identifiers.select("identifier", "pos", F.struct(*fields).alias("supplied"))
+    ids = supplied.groupBy("identifier").agg(F.min("pos").alias("pos"), F.min_by("supplied", "pos").alias("supplied"))
     matched = resolve_identifiers(t.users, ids.select("identifier"))
     j = ids.join(matched, "identifier", "left")
     users = t.users.select(F.col("id").alias("user_id"), "roles")
@@ -660,18 +676,18 @@ def ensure_admins(t: Tables, identifiers: DataFrame) -> ChangeResult:
         .otherwise("unchanged")
         .alias("outcome"),
         F.when(F.col("user_id").isNull(), F.lit("admin")).otherwise(promoted_roles).alias("roles"),
+        "supplied",
     )
     changed = out.filter(F.col("outcome") == "promoted").select(F.col("user_id").alias("id"), F.col("roles").alias("_r"))
     created = out.filter(F.col("outcome") == "created").select(
         F.col("user_id").alias("id"), F.col("identifier").alias("username"), F.col("identifier").alias("email"),
-        F.lit("").alias("hashed_password"), F.lit(None).cast("date").alias("birthdate"),
-        F.lit(None).cast("string").alias("gender"), F.lit("admin").alias("roles"),
+        "supplied.*", F.lit("admin").alias("roles"),
     )
     new_users = t.users.join(changed, "id", "left").select(
         "id", "username", "email", "hashed_password", "birthdate", "gender",
         F.coalesce(F.col("_r"), F.col("roles")).alias("roles"),
     ).unionByName(created)
-    return ChangeResult(out, {"users": new_users})
+    return ChangeResult(out.drop("supplied"), {"users": new_users})
 
 
 # ---------------------------------------------------------------- generic admin rows

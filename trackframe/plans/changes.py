@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from trackframe.operators import changes as ch
+from trackframe.operators.replay import replay_library
 from trackframe.session import input_mark, path_exists, resume_dir, work_dir
 from trackframe.sources.tables import Tables, table_path, write_table
 
@@ -50,19 +51,12 @@ register_users = _run(ch.register_users, "register_users")
 update_profiles = _run(ch.update_profiles, "update_profiles")
 
 
-# Phases of a full replay, in causal order: accounts, then playlists and their
-# tracks, then library items, likes and plays, and deletes last.  Requests that can
-# undo each other share a phase, which applies them in time order.
+# Phases of a full replay: accounts first, then everything in the users' libraries, each
+# request judged at its own time.
 REPLAY_PHASES = (
     ("register_users", ch.register_users),
     ("update_profiles", ch.update_profiles),
-    ("create_playlists", ch.create_playlists),
-    ("edit_playlists", ch.edit_playlists),
-    ("change_playlist_tracks", ch.change_playlist_tracks),
-    ("change_library", ch.change_library),
-    ("toggle_likes", ch.toggle_likes),
-    ("update_last_played", ch.update_last_played),
-    ("delete_playlists", ch.delete_playlists),
+    ("replay_library", replay_library),
 )
 
 REPLAYED_TABLES = ("users", "playlists", "playlist_user", "playlist_tracks")

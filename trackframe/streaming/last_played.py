@@ -1,9 +1,10 @@
 """Keep ``playlist_user.last_played`` current from the stream of play events.
 
-Plays of items outside the player's library are dropped by a stream-static
-semi join; the newest play instant per (user, item) is a streaming ``max``
-whose state holds one row per link.  A late or repeated play cannot move the
-value back because the merge takes the maximum.
+The newest play instant per (user, item) is a streaming ``max`` whose state holds
+one row per played item.  Plays of items outside the player's library are
+dropped when the state is merged with the links, so those of an item that is saved
+later count from then on.  A late or repeated play cannot move the value back
+because the merge takes the maximum.
 """
 
 from __future__ import annotations
@@ -24,21 +25,19 @@ UPDATES_SCHEMA = T.StructType(
 )
 
 
-def newest_plays(events: DataFrame, links: DataFrame) -> DataFrame:
-    """Streaming (or batch) newest play instant per held (user, item)."""
-    held = links.select("user_id", F.col("playlist_id").alias("item_id"))
-    plays = events.filter(F.col("action") == "play").select("user_id", "item_id", "ts")
-    kept = plays.join(held, ["user_id", "item_id"], "left_semi")
-    return kept.groupBy("user_id", F.col("item_id").alias("playlist_id")).agg(F.max("ts").alias("newest_play"))
+def newest_plays(events: DataFrame) -> DataFrame:
+    """Streaming (or batch) newest play instant per (user, item)."""
+    plays = events.filter((F.col("action") == "play") & F.col("user_id").isNotNull() & F.col("item_id").isNotNull())
+    return plays.groupBy("user_id", F.col("item_id").alias("playlist_id")).agg(F.max("ts").alias("newest_play"))
 
 
 def start(
-    spark: SparkSession, events_path: str, links: DataFrame, target: str, checkpoint: str,
+    spark: SparkSession, events_path: str, target: str, checkpoint: str,
     max_files_per_trigger: int | None = None, available_now: bool = True,
 ):
     """Start the stream; returns the ``StreamingQuery``."""
     stream = read_event_stream(spark, events_path, max_files_per_trigger)
-    return run_update_stream(newest_plays(stream, links), target, checkpoint, available_now)
+    return run_update_stream(newest_plays(stream), target, checkpoint, available_now)
 
 
 def current(spark: SparkSession, links: DataFrame, target: str) -> DataFrame:

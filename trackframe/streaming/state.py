@@ -7,6 +7,10 @@ micro-batch to its own folder named by batch id with ``overwrite``, so a
 batch replayed after a failure replaces its earlier attempt instead of adding
 to it.  Readers merge the batch folders by key (merge on read); because the
 aggregates are maxima, merging is order-independent and repeat-safe.
+
+A file source never reads a path twice, so it would pass over a log file that was
+replaced. Each job therefore records the files that it reads and starts a new
+generation of its state once one of them has changed or gone.
 """
 
 from __future__ import annotations
@@ -32,7 +36,8 @@ def read_event_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    reader = spark.readStream.schema(schemas.APP_EVENTS).format("parquet")
+    # Files keep their times when they are copied, so an old one may still be new here.
+    reader = spark.readStream.schema(schemas.APP_EVENTS).format("parquet").option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if fs.exists(hpath) and fs.getFileStatus(hpath).isFile():
@@ -40,6 +45,27 @@ def read_event_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     return reader.load(path)
 
 
+def generation_dir(spark: SparkSession, base: str, log: str) -> str:
+    """The folder under ``base`` for state built from the log's files as they are now.
+
+    It is the latest one while all files that it was built from are still there
+    unchanged. Added files belong to it and are read by the next run.
+    """
+    now = spark.read.format("binaryFile").load(log).select("path", "length", "modificationTime")
+    n = 0
+    while path_exists(spark, f"{base}/generation={n + 1}"):
+        n += 1
+    folder = f"{base}/generation={n}"
+    if path_exists(spark, f"{folder}/log_files"):
+        known = spark.read.parquet(f"{folder}/log_files")
+        if known.join(now, now.columns, "left_anti").isEmpty():
+            now = now.join(known, now.columns, "left_anti")
+        else:
+            folder = f"{base}/generation={n + 1}"
+    now.write.mode("append").parquet(f"{folder}/log_files")
+    return folder
+
+
 def batch_writer(target: str) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function writing each micro-batch to ``target/batch=<id>``."""
 
