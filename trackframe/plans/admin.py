@@ -9,7 +9,7 @@ from trackframe import schemas
 from trackframe.operators import admin
 from trackframe.operators.catalog import track_dataset
 from trackframe.session import work_dir
-from trackframe.sources.dataset_csv import read_dataset_csv, write_dataset_csv
+from trackframe.sources.dataset_csv import check_dataset_csv, read_dataset_csv, write_dataset_csv
 from trackframe.sources.tables import Tables, write_table
 
 
@@ -66,6 +66,21 @@ def dataset_csv_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | Non
     return read_dataset_csv(spark, f"{out}/dataset_csv")
 
 
+def load_dataset_csv(spark: SparkSession, csv_path: str, out_dir: str | None = None) -> DataFrame:
+    """Load a dataset CSV that may hold broken records: each record's first two values and its status.
+
+    Writes the good records with their declared types as ``dataset.parquet``, and
+    the others with their text and status as ``quarantine.parquet``.
+    """
+    out = out_dir or work_dir(spark, "load_dataset_csv", fresh=True)
+    check_dataset_csv(spark, csv_path).write.parquet(f"{out}/records.parquet")
+    records = spark.read.parquet(f"{out}/records.parquet")
+    good = records.where("status = 'ok'").select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.DATASET])
+    good.write.parquet(f"{out}/dataset.parquet")
+    records.where("status <> 'ok'").select("record", "status").write.parquet(f"{out}/quarantine.parquet")
+    return records.select("track_id", "track_name", "status")
+
+
 def purge_dangling_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the library tables without rows that point at nothing; returns the removed rows."""
     out = out_dir or work_dir(spark, "purge_dangling_rows", fresh=True)
