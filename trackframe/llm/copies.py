@@ -56,6 +56,8 @@ def exact_duplicates(docs: DataFrame, digest_all: bool = False) -> DataFrame:
     )
     suspects = hashed.where("suspect")
     groups = suspects.groupBy("n_bytes", "text_sha256").agg(F.count("*").alias("group_size"), F.max(F.struct("doc_id", "row_no")).alias("stays"))
+    # Written, so that the join below is free to split a large group of copies over tasks.
+    groups = written(groups, "text-groups")
     grouped = suspects.join(groups, ["n_bytes", "text_sha256"]).select(
         "doc_id", F.col("stays.doc_id").alias("keep_id"), "group_size", (F.col("row_no") == F.col("stays.row_no")).alias("kept"), "text_sha256")
     alone = hashed.where("not suspect").select("doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept"), "text_sha256")
