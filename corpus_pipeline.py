@@ -15,17 +15,36 @@ from trackframe.llm.tables import documents, written
 from trackframe.llm.token_counts import tokenizer_path
 
 
+def spare_name(docs: DataFrame, name: str) -> str:
+    """``name``, with underscores added until ``docs`` has no such column."""
+    taken = {c.lower() for c in docs.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents whose quality score is below the cut; labels come from the data folder."""
     model = quality.train(docs, spark.read.parquet(f"{data_dir.rstrip('/')}/labels.parquet"))
-    return quality.score(docs, model).where(F.col("quality_score") >= quality.CUT).select(*docs.columns)
+    own = spare_name(docs, "quality_score")
+    scored = quality.score(docs.withColumnRenamed("quality_score", own), model)
+    return scored.where(F.col("quality_score") >= quality.CUT).drop("quality_score").withColumnRenamed(own, "quality_score").select(*docs.columns)
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the lowest id of each group of near copies. Rows without an id stay."""
-    groups = neardup.near_duplicates(docs)
-    copies = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keep the document with the lowest id of each group of near copies, and one of rows equal in id and text.
+
+    Rows are told apart by id and text, so another text under a copy's id stays.
+    """
+    row = spare_name(docs, "row")
+    keyed = docs.withColumn(row, F.xxhash64("doc_id", "text"))
+    ids = keyed.select(F.col(row).alias("row"), "doc_id", "text")
+    groups = neardup.near_duplicates(ids.select(F.col("row").alias("doc_id"), "text")).select(F.col("doc_id").alias("row"), "component_id").distinct()
+    first = ids.select("row", "doc_id").join(groups, "row").groupBy("component_id").agg(F.min(F.struct("doc_id", "row"))["row"].alias(row))
+    kept = keyed.join(first.select(row), row, "left_semi")
+    if not ids.groupBy("row").count().where("count > 1").isEmpty():
+        kept = kept.dropDuplicates([row])
+    return kept.select(*docs.columns)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -36,10 +55,10 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Take each document as often as the mix of sources asks, from not at all to twice."""
-    picks = mixing.mix(docs)
-    copies = picks.groupBy("row_key").agg(F.max("copies").alias("copies")).where("copies > 0")
-    keyed = docs.withColumn("row_key", mixing.row_key())
-    return keyed.join(copies, "row_key").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns)
+    row, times, copy = (spare_name(docs, name) for name in ("row", "times", "copy"))
+    copies = mixing.mix(docs).groupBy(F.col("row_key").alias(row)).agg(F.max("copies").alias(times)).where(F.col(times) > 0)
+    taken = docs.withColumn(row, mixing.row_key()).join(copies, row)
+    return taken.withColumn(copy, F.explode(F.sequence(F.lit(1), times))).select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
