@@ -153,11 +153,16 @@ def test_packing_keeps_every_token_once(docs, rows):
     assert sum(sum(n for _, n in own) < 256 for own in windows.values()) <= 3
 
 
+def codes(words):
+    """Codes of words as the packing gets them."""
+    return np.array([zlib.crc32(w) for w in words], np.uint64)
+
+
 def test_packing_places_related_documents_together():
     shard = packing.Shard()
     for i in range(12):
         words = [f"topic{i % 3}-{k}".encode() for k in range(20)] + [f"own{i}".encode()]
-        shard.add(i, bytes(4 * 25), Counter(words))
+        shard.add(i, np.zeros(25, np.uint32), codes(words))
     by_window = defaultdict(set)
     for doc, _, _, window, _ in shard.pack(100):
         by_window[window].add(doc % 3)
@@ -180,7 +185,7 @@ def test_packing_scores_all_words_of_a_seed():
     shard = packing.Shard()
     rare, others = [b"rare%d" % k for k in range(40)], [b"other%d" % k for k in range(100)]
     for words in (rare + others, rare[:35], others, others):
-        shard.add(len(shard.keys), bytes(4), Counter(words))
+        shard.add(len(shard.keys), np.zeros(1, np.uint32), codes(words))
     shard.index()
     shard.used[0] = True
     assert list(shard.neighbours(0)) == [2, 3, 1]
@@ -192,8 +197,21 @@ def test_plain_words_encode_as_the_library_does():
     words = ["it's", "DON'T", "a1B22", "é²½", "<|endoftext|>", "x<|endoftext|>y", "ΑΣ", "İx", "..!!", "日本語", "\x1fq", "\x00a", "º1", "Éá"]
     fast, exact = packing.WordEncoder(file), Tokenizer.from_str(file.decode())
     assert fast.plain
-    got = fast.encode([[w.encode()] for w in words], [Counter([w.encode()]) for w in words])
-    assert got == [np.array(exact.encode(w, add_special_tokens=False).ids, "<u4").tobytes() for w in words]
+    want = [exact.encode(w, add_special_tokens=False).ids for w in words]
+    for _ in range(2):
+        assert [(ids & ~packing.LAST).tolist() for ids in fast.encode([[w.encode()] for w in words])] == want
+    none, all_words, _ = fast.encode([[], [w.encode() for w in words], []])
+    assert not len(none) and (all_words & ~packing.LAST).tolist() == sum(want, [])
+    assert np.flatnonzero(all_words & packing.LAST).tolist() == sorted({int(end) - 1 for end in np.cumsum([len(w) for w in want])})
+
+
+def test_word_codes_tell_words_apart():
+    with open(token_counts.tokenizer_path("word_bpe_49k.json"), "rb") as f:
+        encoder = packing.WordEncoder(f.read())
+    texts = [[b"antidisestablishmentarianism", b"xqzt"], [], [b"xqzt", b"a", b"b", b"ab", b"xqzt"]]
+    one, none, two = packing.word_codes(encoder.encode(texts))
+    assert len(one) == 2 and not len(none) and len(two) == 5
+    assert one[1] == two[0] == two[4] and len({*one.tolist(), *two.tolist()}) == 5
 
 
 def test_winnowing_marks_every_shared_passage(spark):
