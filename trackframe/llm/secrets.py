@@ -2,8 +2,9 @@
 
 Every text is a first layer. A worklist holds the layers still to be scanned:
 unescaping URL and Unicode escapes, decoding base64 and inflating compressed
-data each give further layers, until nothing new turns up. Each finding is
-mapped back to the characters of the original text.
+data each give further layers, until nothing new turns up. Of binary data, the
+readable strings are layers. Each finding is mapped back to the characters of
+the original text.
 """
 
 from __future__ import annotations
@@ -15,8 +16,8 @@ import re
 import zlib
 from bisect import bisect_right
 from codecs import getincrementaldecoder
-from collections.abc import Iterator
-from itertools import accumulate
+from collections.abc import Iterable, Iterator
+from itertools import accumulate, pairwise
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,13 +33,25 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{16,}")
 URL_RUN = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 UNICODE_ESCAPE = re.compile(r"\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})")
+ESCAPE = re.compile(r"%[0-9A-Fa-f]{2}|\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2}")
+#: How to get back the bytes that URL escapes, or those of single characters, stood for.
+UTF8, LATIN = ("utf-8", "surrogateescape"), ("latin-1", "replace")
 BASE64_LINE = re.compile(r"[A-Za-z0-9+/_-]+")
 BASE64_HINT = re.compile(r"[A-Za-z0-9+/_-]{20}")
 #: Base64 that may go on over line breaks; the line it begins in may hold only a few characters of it.
 BASE64_RUN = re.compile(
     r"(?<![A-Za-z0-9+/_-])(?:[A-Za-z0-9+/_-]{1,19}+[ \t]*\r?\n[ \t]*)?[A-Za-z0-9+/_-]{20,}+(?:[ \t]*\r?\n[ \t]*[A-Za-z0-9+/_-]++)*+")
-#: Data that inflates beyond this many bytes, all levels together, is reported as a ``bomb`` and not unpacked.
-MAX_INFLATED = 1 << 25
+#: Readable strings in binary data, with one and with two bytes to a character.
+STRINGS = ((1, re.compile(rb"[\t\n\r\x20-\x7E]{16,}")), (2, re.compile(rb"(?:[\t\n\r\x20-\x7E]\x00){15,}[\t\n\r\x20-\x7E]")))
+#: How compressed data begins: gzip, bzip2, xz and zlib.
+PACKED = re.compile(rb"\x1F\x8B\x08|BZh[1-9]1AY&SY|\xFD7zXZ\x00|x[\x01\x5E\x9C\xDA]")
+#: Layers up to this depth have one level of escapes decoded at a time, deeper ones all levels at once.
+ESCAPE_LEVELS = 3
+#: Inflated data is held and scanned in pieces of this many bytes, each with the end of the one before.
+PIECE = 1 << 24
+OVERLAP = 1 << 16
+#: Once a text has inflated to this many bytes, all layers together, further compressed data in it is reported as a ``bomb``.
+MAX_INFLATED = 1 << 32
 
 SPANS = T.ArrayType(
     T.StructType([T.StructField("kind", T.StringType()), T.StructField("start", T.LongType()), T.StructField("end", T.LongType()), T.StructField("depth", T.IntegerType())])
@@ -48,9 +61,10 @@ SPANS = T.ArrayType(
 class Layer:
     """A text and where each stretch of it comes from in its parent layer."""
 
-    def __init__(self, text: str, parent: Layer | None = None, pieces: list[tuple[int, int, int, bool]] | None = None):
+    def __init__(self, text: str, parent: Layer | None = None, pieces: list[tuple[int, int, int, bool]] | None = None, coding: tuple[str, str] | None = None):
         # pieces: position here, start and end in the parent, and whether characters were copied one to one
-        self.text, self.parent, self.pieces = text, parent, pieces or []
+        # coding: how to get back the bytes that escapes stood for
+        self.text, self.parent, self.pieces, self.coding = text, parent, pieces or [], coding
         self.depth = parent.depth + 1 if parent else 0
         self.at = [p[0] for p in self.pieces]
 
@@ -88,7 +102,7 @@ def _readable(data: bytes) -> str | None:
     return text if text and _printable(text) else None
 
 
-def _rewritten(layer: Layer, pattern: re.Pattern, decode) -> Iterator[Layer]:
+def _rewritten(layer: Layer, pattern: re.Pattern, decode, coding: tuple[str, str]) -> Iterator[Layer]:
     """The layer with every match decoded in place, so that a secret may straddle its edge."""
     parts, pieces, here, last = [], [], 0, 0
     for m in pattern.finditer(layer.text):
@@ -103,7 +117,7 @@ def _rewritten(layer: Layer, pattern: re.Pattern, decode) -> Iterator[Layer]:
         last = m.end()
     if last:
         pieces.append((here, last, len(layer.text), True))
-        yield Layer("".join(parts) + layer.text[last:], layer, pieces)
+        yield Layer("".join(parts) + layer.text[last:], layer, pieces, coding)
 
 
 def _url_chars(m: re.Match) -> Iterator[tuple[str, int, int]]:
@@ -114,6 +128,53 @@ def _url_chars(m: re.Match) -> Iterator[tuple[str, int, int]]:
         at += size
 
 
+def _code_point(digits: str) -> str:
+    """The character of a Unicode escape; half of a surrogate pair has none."""
+    code = int(digits, 16)
+    return "\uFFFD" if 0xD800 <= code < 0xE000 else chr(code)
+
+
+def _settled(layer: Layer) -> Iterator[Layer]:
+    """The layer with all escapes decoded, those included that only decoding brings about.
+
+    One pass, however deep they are nested: each escape is replaced as soon as its last digit is there.
+    """
+    chars: list[str] = []
+    starts: list[int] = []
+    for i, char in enumerate(layer.text):
+        chars.append(char)
+        starts.append(i)
+        while chars[-1] in "0123456789abcdefABCDEF":
+            end = "".join(chars[-6:])
+            if m := re.search(r"%([0-9A-Fa-f]{2})\Z", end):
+                byte = int(m[1], 16)
+                new = chr(byte if byte < 128 else 0xDC00 + byte)
+            elif m := re.search(r"\\(?:u([0-9A-Fa-f]{4})|x([0-9A-Fa-f]{2}))\Z", end):
+                new = _code_point(m[1] or m[2])
+            else:
+                break
+            size = len(m[0])
+            chars[-size:] = [new]
+            del starts[len(starts) - size + 1 :]
+    if len(chars) == len(layer.text):
+        return
+    starts.append(len(layer.text))
+    pieces: list[tuple[int, int, int, bool]] = []
+    for here, (a, b) in enumerate(pairwise(starts)):
+        if b - a > 1:
+            pieces.append((here, a, b, False))
+        elif not pieces or not pieces[-1][3]:
+            pieces.append((here, a, b, True))
+    yield Layer("".join(chars), layer, pieces, UTF8)
+
+
+def _strings(data: bytes) -> Iterator[tuple[str, int, int]]:
+    """Readable strings in binary data: the text, its first byte and its bytes to a character."""
+    for width, pattern in STRINGS:
+        for m in pattern.finditer(data):
+            yield m[0][::width].decode("ascii"), m.start(), width
+
+
 def _decompressor(data: bytes):
     """What unpacks a stream that begins with these bytes; None if they aren't compressed."""
     if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78" and len(data) > 2 and int.from_bytes(data[:2]) % 31 == 0:
@@ -123,32 +184,90 @@ def _decompressor(data: bytes):
     return lzma.LZMADecompressor() if data[:6] == b"\xfd7zXZ\x00" else None
 
 
-def _inflated(data: memoryview) -> tuple[str, int] | None:
-    """The text that compressed bytes hold, however often they were compressed, and how many bytes encode it.
+class Inflater:
+    """Unpacks compressed bytes. ``left`` holds how many more bytes the layers of a text may inflate to."""
 
-    Streams that follow each other are read as one. Of a damaged stream, what comes
-    before the damage counts. None if there is no text. Raises OverflowError for a bomb.
-    """
-    left, used = MAX_INFLATED, 0
-    while True:
-        parts, at = [], 0
+    def __init__(self, data: memoryview, left: list[int]):
+        self.data, self.left = data, left
+        self.used = 0  # bytes that encoded what was found; 0 if nothing was
+
+    def pieces(self, data: memoryview) -> Iterator[tuple[bytes, int]]:
+        """What compressed bytes hold, in pieces, each with the number of bytes read so far.
+
+        Streams that follow each other are read as one. Of a damaged stream, what comes
+        before the damage counts. Raises OverflowError for a bomb.
+        """
+        held, at, fresh = bytearray(), 0, False
         while unpack := _decompressor(bytes(data[at : at + 6])):
             try:
                 while at < len(data) and not unpack.eof:
-                    parts.append(unpack.decompress(data[at : at + 64], left + 1))
-                    at, left = min(at + 64, len(data)), left - len(parts[-1])
-                    if left < 0:
+                    part = unpack.decompress(data[at : at + 64], 1 << 30)
+                    at, fresh = min(at + 64, len(data)), fresh or bool(part)
+                    held += part
+                    self.left[0] -= len(part)
+                    if self.left[0] < 0:
                         raise OverflowError
+                    if len(held) >= PIECE:
+                        yield bytes(held), at
+                        del held[:-OVERLAP]
+                        fresh = False
             except (zlib.error, OSError, lzma.LZMAError, EOFError):
                 break
             at -= len(unpack.unused_data)
-        inner = b"".join(parts)
-        if not inner or inner == data:
-            return None
-        used = used or at
-        if (text := _readable(inner)) is not None:
-            return text, used
-        data = memoryview(inner)
+        if fresh:
+            yield bytes(held), at
+
+    def texts(self) -> Iterator[tuple[str, int]]:
+        """The texts that the bytes hold, however often they were compressed, and how many bytes encode each.
+
+        A text longer than a piece comes in pieces, which count as encoded by all of the bytes.
+        """
+        data = self.data
+        while True:
+            inner = None
+            for piece, at in self.pieces(data):
+                if data is self.data:
+                    self.used = at
+                if inner is None and len(piece) < PIECE:
+                    inner = piece
+                else:
+                    inner = b""
+                    yield _text_of(piece), len(self.data)
+            if inner is None and data is not self.data:
+                inner = bytes(data)  # it only began like compressed data
+            elif not inner or inner == data:
+                return
+            elif _readable(inner) is None and _decompressor(inner[:6]):
+                data = memoryview(inner)
+                continue
+            yield _text_of(inner), self.used
+            return
+
+
+def _text_of(data: bytes) -> str:
+    """Bytes as text, or the readable strings in them."""
+    text = _readable(data)
+    return "\0".join(string for string, *_ in _strings(data)) if text is None else text
+
+
+def _inflated(layer: Layer, left: list[int], bombs: list[tuple[int, int]]) -> Iterator[Layer]:
+    """A layer for each compressed stream whose bytes were written as escapes."""
+    data = layer.text.encode(*layer.coding)
+    at = char = 0
+    for m in PACKED.finditer(data):
+        if m.start() < at:
+            continue
+        char += len(data[at : m.start()].decode(*layer.coding))
+        at = m.start()
+        inflater = Inflater(memoryview(data)[at:], left)
+        try:
+            for text, used in inflater.texts():
+                yield Layer(text, layer, [(0, char, char + len(data[at : at + used].decode(*layer.coding)), False)])
+        except OverflowError:
+            bombs.append(layer.origin(char, len(layer.text)))
+            return
+        char += len(data[at : at + inflater.used].decode(*layer.coding))
+        at += inflater.used
 
 
 class Run:
@@ -197,22 +316,32 @@ class Run:
 
     def layer(self, text: str, first: int, parent: Layer) -> Layer:
         """A layer for a text that begins in a line."""
-        pieces, byte, begin = [], 0, self.offsets[first]
-        for i, char in enumerate(text):
-            size = len(char.encode())
-            # Six bits to a character of the run, eight to a byte of the text.
-            pieces.append((i, self.place(begin + byte * 8 // 6), self.place(begin - (-(byte + size) * 8 // 6) - 1) + 1, False))
-            byte += size
+        return self.placed(text, self.offsets[first], accumulate((len(char.encode()) for char in text), initial=0), parent)
+
+    def placed(self, text: str, begin: int, at: Iterable[int], parent: Layer) -> Layer:
+        """A layer for a text with the places of its characters, in bytes after a character of the run."""
+        # Six bits to a character of the run, eight to a byte of the text.
+        pieces = [(i, self.place(begin + a * 8 // 6), self.place(begin - (-b * 8 // 6) - 1) + 1, False) for i, (a, b) in enumerate(pairwise(at))]
         return Layer(text, parent, pieces)
 
+    def strings(self, first: int, stop: int, parent: Layer) -> Iterator[Layer]:
+        """A layer for each readable string in lines that hold no text as a whole, wherever the encoding begins."""
+        for begin in range(self.offsets[first], min(self.offsets[first] + 4, self.ends[stop - 1])) if first < stop else ():
+            chars = self.chars[begin : self.ends[stop - 1]]
+            chars = chars[: len(chars) - (len(chars) % 4 == 1)]
+            for text, at, width in _strings(base64.b64decode(chars + "=" * (-len(chars) % 4))):
+                end = at + (len(text) - 1) * width + 1
+                yield self.placed(text, begin, [*range(at, end, width), end], parent)
 
-def _unpacked(layer: Layer, bombs: list[tuple[int, int]]) -> Iterator[Layer]:
-    """A layer for each base64 run that holds a text, compressed or not.
+
+def _unpacked(layer: Layer, left: list[int], bombs: list[tuple[int, int]]) -> Iterator[Layer]:
+    """A layer for each base64 run that holds a text, compressed or not, and for each readable string in other data.
 
     Lines that decode to one text are also read one by one, since each may be an encoding of its own.
     """
     for m in BASE64_RUN.finditer(layer.text):
-        run, line = Run(m), 0
+        run = Run(m)
+        line = binary = 0  # binary: the first of the lines before this one that gave nothing
         while line < len(run.starts):
             text, after = run.text(line, len(run.starts))
             if text:
@@ -221,18 +350,38 @@ def _unpacked(layer: Layer, bombs: list[tuple[int, int]]) -> Iterator[Layer]:
                 for one in range(line, after) if after > line + 1 else ():
                     if run.ends[one] - run.offsets[one] >= 20 and (text := run.text(one, one + 1)[0]):
                         yield run.layer(text, one, layer)
-                line = after
-                continue
-            try:
-                found = _inflated(run.data(line))
-            except OverflowError:
-                bombs.append(layer.origin(run.starts[line], m.end()))
-                break
-            after = line + 1
-            if found:
-                after = run.line(run.offsets[line] - (-found[1] * 8 // 6) - 1) + 1
-                yield Layer(found[0], layer, [(0, run.starts[line], run.place(run.ends[after - 1] - 1) + 1, False)])
-            line = after
+            else:
+                inflater = Inflater(run.data(line), left)
+                try:
+                    for text, used in inflater.texts():
+                        last = run.place(run.offsets[line] - (-used * 8 // 6) - 1)
+                        yield Layer(text, layer, [(0, run.starts[line], last + 1, False)])
+                except OverflowError:
+                    bombs.append(layer.origin(run.starts[line], m.end()))
+                    break
+                after = run.line(run.offsets[line] - (-inflater.used * 8 // 6) - 1) + 1 if inflater.used else line
+            if after > line:
+                yield from run.strings(binary, line, layer)
+                line = binary = after
+            else:
+                line += 1
+        yield from run.strings(binary, line, layer)
+
+
+def _deeper(layer: Layer, left: list[int], bombs: list[tuple[int, int]]) -> Iterator[Layer]:
+    """All layers that one step of decoding finds in a layer."""
+    if layer.depth >= ESCAPE_LEVELS:
+        if ESCAPE.search(layer.text):
+            yield from _settled(layer)
+    else:
+        if "%" in layer.text:
+            yield from _rewritten(layer, URL_RUN, _url_chars, UTF8)
+        if "\\" in layer.text:
+            yield from _rewritten(layer, UNICODE_ESCAPE, lambda m: [(_code_point(m[1] or m[2]), *m.span())], LATIN)
+    if layer.coding:
+        yield from _inflated(layer, left, bombs)
+    if BASE64_HINT.search(layer.text):
+        yield from _unpacked(layer, left, bombs)
 
 
 def scan_text(text: str | None) -> list[tuple[str, int, int, int]]:
@@ -240,32 +389,28 @@ def scan_text(text: str | None) -> list[tuple[str, int, int, int]]:
 
     Depth 0 is the text itself; deeper findings carry the stretch of the
     original text that encodes them. A finding that decoding shows again at the same
-    place is listed once, at its least depth. A layer seen before at the same place
+    place is listed once. A layer seen before at the same place
     is skipped, so data that decodes to itself ends the search, while each copy of a
-    repeated block is scanned. Null and empty texts have none.
+    repeated block is scanned. One layer of each depth is held at a time. Null and empty texts have none.
     """
     if not text:
         return []
-    work, seen, found, bombs = [Layer(text)], {(text, 0, len(text))}, {}, []
+    work, seen, found, bombs, left = [iter([Layer(text)])], set(), {}, [], [MAX_INFLATED]
     while work:
-        layer = work.pop(0)
+        layer = next(work[-1], None)
+        if layer is None:
+            work.pop()
+            continue
+        key = (hash(layer.text), len(layer.text), *layer.origin(0, len(layer.text)))
+        if not layer.text or key in seen:
+            continue
+        seen.add(key)
         for start, kind, end in find_secrets(layer.text):
-            a, b = layer.origin(start, end)
-            found.setdefault((a, kind, b), layer.depth)
-        deeper: list[Layer] = []
-        if "%" in layer.text:
-            deeper += _rewritten(layer, URL_RUN, _url_chars)
-        if "\\" in layer.text:
-            deeper += _rewritten(layer, UNICODE_ESCAPE, lambda m: [(chr(int(m[1] or m[2], 16)), *m.span())])
-        if BASE64_HINT.search(layer.text):
-            deeper += _unpacked(layer, bombs)
-        for new in deeper:
-            key = (new.text, *new.origin(0, len(new.text)))
-            if key not in seen:
-                seen.add(key)
-                work.append(new)
-    found |= {(a, 3, b): 1 for a, b in bombs}
-    return [(KINDS[kind], a, b, depth) for (a, kind, b), depth in sorted(found.items())]
+            place = (*layer.origin(start, end), kind)
+            found[place] = min(layer.depth, found.get(place, layer.depth))
+        work.append(_deeper(layer, left, bombs))
+    found |= {(a, b, 3): 1 for a, b in bombs}
+    return [(KINDS[kind], a, b, depth) for (a, b, kind), depth in sorted(found.items(), key=lambda x: (x[0][0], x[0][2], x[0][1]))]
 
 
 @F.pandas_udf(SPANS)
