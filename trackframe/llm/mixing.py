@@ -1,6 +1,7 @@
 """Mixing sources to target weights with Pareto order sampling.
 
-Each source gets a target in words. Every document is first taken as often as
+Each source gets a target in words, and each document an expected number of
+copies that grows with its importance. Every document is first taken as often as
 whole copies are certain. The rest is drawn: documents are ranked by their
 random odds divided by their inclusion odds, and the lowest ranks are taken
 until the source has its words.
@@ -8,7 +9,7 @@ until the source has its words.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from trackframe.llm.tables import documents, written
 WORD_BREAK = r"[\x20\x09-\x0D]+"
 WEIGHTS = (5, 2, 1)
 N_BANDS = 4096
-ROUNDS = 3
+CLOSE = 0.0005  # share of its target that a source may lack when the draw ends
 
 
 def word_count(text: Column) -> Column:
@@ -57,72 +58,124 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, max
     return levels.select("source", "source_size", F.when(F.col("full"), F.col("cap")).otherwise(shared * F.col("weight")).alias("target"))
 
 
-def _gaps(ranked: DataFrame) -> DataFrame:
-    """Words that each source still lacks: a row per source."""
-    taken = F.sum(F.when(F.col("drawn"), F.col("size")).otherwise(0))
-    return ranked.groupBy(F.col("source").alias("s")).agg((F.max("goal") - taken).alias("gap"))
+def length_level(size: Column) -> Column:
+    """Importance by length: it falls slowly, by one with each binary digit of the word count.
+
+    A text of 30 words is worth a quarter more than one of 8,000, so that a
+    few long texts don't make up a source, and its words come from more documents.
+    """
+    return (40 - F.least(F.length(F.bin(size)), F.lit(39))).cast("int")
+
+
+def expected_copies(levels: DataFrame, max_copies: int) -> DataFrame:
+    """Copies to expect of a document of each source and level, in proportion to the level, ``max_copies`` at most.
+
+    ``levels`` has one row per source and level, with its ``words`` and the
+    source's ``target``. What the levels at the limit can't take goes to the
+    others. Adds ``expected``, ``whole`` (certain copies) and ``chance`` (of one more).
+    """
+    by_level = Window.partitionBy("source").orderBy(F.desc("level"))
+    higher = F.coalesce(F.sum("words").over(by_level.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    onward = F.sum(F.col("words") * F.col("level")).over(by_level.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    # Copies per level if just the higher levels stand at the limit.
+    rate = F.try_divide(F.col("target") - max_copies * higher, onward)
+    rated = levels.withColumn("rate", rate)
+    fits = F.col("rate") * F.col("level") <= max_copies * (1 + 1e-9)
+    chosen = F.max(F.when(fits, F.struct("level", "rate"))).over(Window.partitionBy("source"))["rate"]
+    expected = F.least(F.coalesce(chosen, F.lit(0.0)) * F.col("level"), F.lit(float(max_copies)))
+    # Within a hair of a whole number counts as that number.
+    whole = F.floor(F.col("expected") + 1e-9).cast("int")
+    chance = F.col("expected") - F.col("whole")
+    rated = rated.withColumn("expected", expected).drop("rate").withColumn("whole", whole)
+    return rated.withColumn("chance", F.when(chance > 1e-9, chance).otherwise(0.0))
 
 
-def _draw(ranked: DataFrame) -> DataFrame:
-    """Take the next documents of each source's ranking, of those that fit its gap, while they fit together."""
-    fits = ~F.col("drawn") & (F.col("chance") > 0) & (F.col("size") <= F.col("gap"))
-    asked = ranked.join(F.broadcast(_gaps(ranked)), F.col("source").eqNullSafe(F.col("s"))).drop("s")
-    asked = asked.withColumn("asks", F.when(fits, F.col("size")))
-    # Words before a document in the ranking: those of whole bands, then of its own band.
-    bands = asked.groupBy("source", "band").agg(F.sum("asks").alias("words"))
-    earlier = Window.partitionBy("source").orderBy("band").rowsBetween(Window.unboundedPreceding, -1)
-    bands = bands.select(F.col("source").alias("s"), F.col("band").alias("b"), F.coalesce(F.sum("words").over(earlier), F.lit(0)).alias("before"))
-    in_band = Window.partitionBy("source", "band").orderBy("rank", "row_key").rowsBetween(Window.unboundedPreceding, 0)
-    asked = asked.withColumn("upto", F.sum("asks").over(in_band)).join(bands, F.col("source").eqNullSafe(F.col("s")) & (F.col("band") == F.col("b")))
-    taken = F.col("asks").isNotNull() & (F.col("before") + F.col("upto") <= F.col("gap"))
-    return asked.withColumn("drawn", F.col("drawn") | taken).select(*ranked.columns)
+def _drawn() -> Column:
+    """Whether a document was drawn: in some round it fitted the gap and stood before the cut."""
+    own = F.struct("rank", "row_key", "row")
+    drawn = F.exists("cuts", lambda c: (F.col("size") <= c["gap"]) & (own <= c["last"]))
+    # Texts without words fill no gap: each is drawn by its own chance.
+    return (F.col("chance") > 0) & F.when(F.col("size") > 0, drawn).otherwise(F.col("rank") <= 0.5)
 
 
-def mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = 1.5, max_copies: int = 2, seed: int = 17) -> DataFrame:
+def _draw(ranked: DataFrame, state: DataFrame) -> DataFrame | None:
+    """One round: take the next documents of each source's ranking, of those that fit its gap, while they fit together.
+
+    ``state`` has a row per source: the words it still lacks (``gap``) and the
+    ``cuts`` of all rounds. Only the band in which the words run out is sorted.
+    Returns the new state, or None once no source can take more.
+    """
+    wanting = state.where(F.col("gap") > CLOSE * F.col("goal"))
+    asking = ranked.join(wanting, F.col("source").eqNullSafe(F.col("s"))).where((F.col("size") > 0) & (F.col("size") <= F.col("gap")) & ~_drawn())
+    bands = asking.groupBy("s", "band").agg(F.sum("size").alias("words"), F.first("gap").alias("gap"))
+    upto = F.sum("words").over(Window.partitionBy("s").orderBy("band"))
+    full = F.when(F.col("upto") > F.col("gap"), F.struct("band", (F.col("upto") - F.col("words")).alias("before")))
+    edges = bands.withColumn("upto", upto).groupBy(F.col("s").alias("e")).agg(F.min(full).alias("edge"), F.sum("words").alias("all"))
+    edges = written(edges, "mix-edges")
+    if edges.isEmpty():
+        return None
+    order = Window.partitionBy("s").orderBy("rank", "row_key", "row").rowsBetween(Window.unboundedPreceding, 0)
+    at_edge = asking.join(edges, F.col("s").eqNullSafe(F.col("e")) & (F.col("band") == F.col("edge.band")))
+    at_edge = at_edge.withColumn("took", F.col("edge.before") + F.sum("size").over(order)).where(F.col("took") <= F.col("gap"))
+    lasts = at_edge.groupBy(F.col("s").alias("l")).agg(F.max("took").alias("took"), F.max(F.struct("rank", "row_key", "row")).alias("last"))
+
+    def place(rank: Column) -> Column:
+        return F.struct(rank.alias("rank"), F.lit(-(1 << 63)).alias("row_key"), F.lit(-1).cast("long").alias("row"))
+
+    # Without an edge all that asked were taken; with none taken at the edge, all before it.
+    last = F.coalesce("last", F.when(F.col("edge").isNull(), place(F.lit(2.0))).otherwise(place(F.col("edge.band") / F.lit(float(N_BANDS)))))
+    took = F.coalesce("took", "edge.before", "all", F.lit(0))
+    joined = state.join(edges, F.col("s").eqNullSafe(F.col("e")), "left").join(lasts, F.col("s").eqNullSafe(F.col("l")), "left")
+    asked = F.col("all").isNotNull()
+    cuts = F.when(asked, F.array_append("cuts", F.struct("gap", last.alias("last")))).otherwise(F.col("cuts"))
+    return written(joined.select("s", "goal", (F.col("gap") - took).alias("gap"), cuts.alias("cuts")), "mix-state")
+
+
+def mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = 1.5, max_copies: int = 2, seed: int = 17,
+        importance: Callable[[Column], Column] = length_level) -> DataFrame:
     """How often a mix takes each document.
 
     Returns ``doc_id``, ``row_key``, ``source``, ``size`` (words),
-    ``source_size``, ``target`` and ``copies``. Sources are ordered by code
+    ``source_size``, ``target``, ``expected`` and ``copies``. Sources are ordered by code
     point with null last, and ``weights`` repeat over them. Within a source
-    every document has the same expected copies. The draw depends on the seed,
-    the id and the text alone, so reruns agree. After the draw, one more
-    document per source may be taken to close the gap to its target. Rows that
-    are equal in id, source and text stand next to each other in the ranking.
-    Texts that are null or without words are worth no words and are taken
-    as ranked. An empty table gives an empty result.
+    the expected copies of a document are proportional to its ``importance``, a
+    whole number from 1 with few values that is computed from ``size``, up to ``max_copies``. The draw depends on the seed,
+    the id and the text alone, so reruns agree. It goes on until a source is within 0.05% of
+    its words or no document fits; then one more document per source may be taken to close the gap.
+    Of rows that are equal in id, source and text some may be taken more often than others.
+    Texts that are null or without words are worth no words. An empty table gives an empty result.
     """
-    sized = written(
-        docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), row_key(seed).alias("row_key")),
-        "mix-sizes",
-    )
-    targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, max_copies)
-    expected = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    # Within a hair of a whole number counts as that number.
-    targets = (
-        targets.withColumn("whole", F.floor(expected + 1e-9).cast("int"))
-        .withColumn("chance", F.greatest(expected - F.col("whole"), F.lit(0.0)))
-        .withColumn("goal", F.col("target") - F.col("whole") * F.col("source_size"))
-    )
+    sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), row_key(seed).alias("row_key"))
+    sized = written(sized.withColumn("level", importance(F.col("size"))).withColumn("row", F.monotonically_increasing_id()), "mix-sizes")
+    levels = written(sized.groupBy("source", "level").agg(F.sum("size").alias("words")), "mix-levels")
+    targets = source_targets(levels.groupBy("source").agg(F.sum("words").alias("source_size")), weights, share, max_copies)
+    levels = levels.join(targets.withColumnRenamed("source", "s"), F.col("source").eqNullSafe(F.col("s"))).drop("s")
+    levels = written(expected_copies(levels, max_copies), "mix-chances")
+
     u = (F.pmod(F.xxhash64("row_key"), F.lit(1 << 52)) + 0.5) / F.lit(float(1 << 52))
     odds = (u / (1 - u)) / (F.col("chance") / (1 - F.col("chance")))
-    ranked = sized.join(targets.withColumnRenamed("source", "s"), F.col("source").eqNullSafe(F.col("s"))).drop("s")
+    chances = levels.drop("words").withColumnsRenamed({"source": "s", "level": "l"})
+    ranked = sized.join(chances, F.col("source").eqNullSafe(F.col("s")) & (F.col("level") == F.col("l"))).drop("s", "l", "level")
     # odds / (1 + odds) keeps the ranking and lies between 0 and 1.
-    ranked = ranked.withColumn("rank", F.when(F.col("chance") > 0, odds / (1 + odds)).otherwise(1.0))
-    ranked = ranked.withColumn("band", F.floor(F.col("rank") * N_BANDS).cast("int"))
-
-    ranked = written(ranked.withColumn("drawn", F.lit(False)), "mix-ranked")
-    # A long document may miss by far what is left of a goal. It is passed over, and the draw goes on.
-    for _ in range(ROUNDS):
-        ranked = written(_draw(ranked), "mix-drawn")
-
+    ranked = ranked.withColumn("rank", F.when(F.col("chance") > 0, odds / (1 + odds)))
+    ranked = written(ranked.withColumn("band", F.floor(F.col("rank") * N_BANDS).cast("int")), "mix-ranked")
+
+    lacks = F.sum(F.col("words") * F.col("chance"))
+    no_cuts = F.array().cast("array<struct<gap:double,last:struct<rank:double,row_key:bigint,row:bigint>>>")
+    state = levels.groupBy(F.col("source").alias("s")).agg(F.first("target").alias("goal"), lacks.alias("gap")).withColumn("cuts", no_cuts)
+    state = written(state, "mix-state")
+    # A long document may miss by far what is left of a gap. It is passed over, and the draw goes on.
+    while (further := _draw(ranked, state)) is not None:
+        state = further
+
+    marked = ranked.join(state, F.col("source").eqNullSafe(F.col("s"))).withColumn("drawn", _drawn())
     # The document that best closes the gap the draw leaves.
-    rest = ranked.where(~F.col("drawn") & (F.col("chance") > 0)).join(F.broadcast(_gaps(ranked)), F.col("source").eqNullSafe(F.col("s")))
-    closing = rest.where(F.abs(F.col("gap") - F.col("size")) < F.col("gap")).groupBy("source").agg(
-        F.min(F.struct(F.abs(F.col("gap") - F.col("size")), "rank", "row_key"))["row_key"].alias("closing"))
-    closing = closing.withColumnRenamed("source", "s")
-    picked = ranked.join(F.broadcast(closing), F.col("source").eqNullSafe(F.col("s")), "left")
-    copies = F.col("whole") + F.when(F.col("drawn") | F.coalesce(F.col("row_key") == F.col("closing"), F.lit(False)), 1).otherwise(0)
-    return picked.select("doc_id", "row_key", "source", "size", "source_size", "target", copies.cast("int").alias("copies"))
+    miss = F.abs(F.col("gap") - F.col("size"))
+    closing = marked.where(~F.col("drawn") & (F.col("chance") > 0) & (miss < F.col("gap"))).groupBy(F.col("source").alias("c")).agg(
+        F.min(F.struct(miss, "rank", "row_key", "row"))["row"].alias("closing"))
+    picked = marked.join(closing, F.col("source").eqNullSafe(F.col("c")), "left")
+    copies = F.col("whole") + F.when(F.col("drawn") | F.coalesce(F.col("row") == F.col("closing"), F.lit(False)), 1).otherwise(0)
+    return picked.select("doc_id", "row_key", "source", "size", "source_size", "target", "expected", copies.cast("int").alias("copies"))
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
