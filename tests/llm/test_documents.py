@@ -86,6 +86,29 @@ def test_mix_reaches_its_targets(docs, clashing, rows):
     assert again == {(r.doc_id, r.copies) for r in found}
 
 
+def test_mix_takes_documents_as_often_as_their_chance_says(spark):
+    # Sources that take a third, all and twice their words; lengths of 3 to 400 words.
+    sizes = (3, 12, 50, 400)
+    text = F.repeat(F.lit("w "), F.element_at(F.array(*map(F.lit, sizes)), (F.col("id") % 4 + 1).cast("int")))
+    docs = spark.range(24_000).select(F.col("id").alias("doc_id"), text.alias("text"), F.when(F.col("id") < 20_000, "b").otherwise("a").alias("source"))
+    found = mixing.mix(docs, weights=(2, 1), share=0.9)
+    by_size = found.groupBy("source", "size").agg(F.count("*").alias("n"), F.avg("copies").alias("copies"), F.min("expected").alias("low"), F.max("expected").alias("high")).collect()
+    assert len(by_size) == 8
+    for r in by_size:
+        assert r.low == r.high and abs(r.copies - r.high) <= 4 * (0.25 / r.n) ** 0.5
+    unequal = {r.size: r.high for r in by_size if r.source == "b"}
+    assert unequal[3] / unequal[400] == pytest.approx(38 / 31)
+    for r in found.groupBy("source").agg(F.sum(F.col("size") * F.col("copies")).alias("taken"), F.first("target").alias("target")).collect():
+        assert r.taken == pytest.approx(r.target, rel=0.001)
+
+
+def test_mix_goes_on_past_documents_that_do_not_fit(spark):
+    rows = [(i, "w " * (900 if i % 2 else 1 + i % 7), "a") for i in range(60)] + [(100, None, "a"), (101, " ", "b"), (102, "x", None)]
+    found = mixing.mix(spark.createDataFrame(rows, "doc_id long, text string, source string"), share=0.37).collect()
+    taken = sum(r.size * r.copies for r in found if r.source == "a")
+    assert len(found) == 63 and abs(taken - found[0].target) <= 450
+
+
 def test_shards_are_even_and_moves_are_few(spark, docs, clashing, rows):
     found = sharding.shard_documents(clashing, n_shards=5).collect()
     loads, places = Counter(), defaultdict(list)
@@ -107,6 +130,26 @@ def test_shards_are_even_and_moves_are_few(spark, docs, clashing, rows):
     assert grown[0][0] == 2 and moved < 0.2 * len(old) and max(load.values()) < 1.1 * min(load.values())
 
 
+def test_a_second_run_edits_the_stored_map(spark, tmp_path):
+    docs = spark.range(6000).select(F.col("id").alias("doc_id"), F.repeat(F.lit("ab "), (F.col("id") % 50).cast("int")).alias("text"))
+    folder = str(tmp_path / "map")
+
+    def run(docs, n_shards):
+        found = {r.doc_id: (r.shard, r.size) for r in sharding.shard_documents(docs, n_shards, 1000, folder).collect()}
+        loads = Counter()
+        for shard, size in found.values():
+            loads[shard] += size
+        assert set(loads) == set(range(n_shards)) and max(loads.values()) <= 1.05 * min(loads.values())
+        return found
+
+    first = run(docs, 8)
+    assert run(docs, 8) == first and {s[0] for s in sharding.load_map(spark, folder)} == {1}
+    more = docs.union(docs.where("doc_id < 600").select(F.col("doc_id") + 6000, "text"))
+    grown = run(more, 9)
+    assert {s[0] for s in sharding.load_map(spark, folder)} == {2}
+    assert sum(grown[i][0] != shard for i, (shard, _) in first.items()) < 0.2 * len(first)
+
+
 def test_stored_maps_keep_their_versions(spark, tmp_path):
     one, two = [(1, 0, 3, 10), (1, 1, 2, 9)], [(2, 0, 1, 10), (2, 1, 2, 9)]
     sharding.save_map(spark, one, str(tmp_path / "map"))

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trackframe.llm.tables import documents, written
+from trackframe.session import path_exists, work_dir
 
 N_SLOTS = 8192
 MAP_SCHEMA = "version int, slot int, shard int, bytes long"
@@ -92,6 +93,21 @@ def load_map(spark: SparkSession, folder: str, version: int | None = None) -> li
     return [tuple(r) for r in stored.where(F.col("version") == version).select("version", "slot", "shard", "bytes").collect()]
 
 
+def stored_map(sizes: DataFrame, n_shards: int, folder: str) -> list[tuple[int, int, int, int]]:
+    """The map for slots of these sizes, as it stands in ``folder``.
+
+    The first run stores version 1. A later one edits the latest version with
+    :func:`rebalance` and stores the next, or keeps it if nothing changed.
+    """
+    spark = sizes.sparkSession
+    latest = load_map(spark, folder) if path_exists(spark, folder) else []
+    slots = rebalance(latest, sizes, n_shards) if latest else build_map(sizes, n_shards)
+    if sorted(s[1:] for s in slots) != sorted(s[1:] for s in latest):
+        save_map(spark, slots, folder)
+        latest = load_map(spark, folder)
+    return latest
+
+
 def place(records: DataFrame, slots: list[tuple[int, int, int, int]], order: list[str]) -> DataFrame:
     """Add ``shard`` and ``position`` (gapless from 0 in each shard) to slotted records.
 
@@ -108,7 +124,7 @@ def place(records: DataFrame, slots: list[tuple[int, int, int, int]], order: lis
     return numbered.join(F.broadcast(offsets), "slot").withColumn("position", F.col("offset") + F.col("nth")).drop("offset", "nth")
 
 
-def shard_documents(docs: DataFrame, n_shards: int = 24, n_slots: int = N_SLOTS) -> DataFrame:
+def shard_documents(docs: DataFrame, n_shards: int = 24, n_slots: int = N_SLOTS, map_folder: str | None = None) -> DataFrame:
     """Spread documents over shards of nearly equal bytes.
 
     Returns ``doc_id``, ``size`` (UTF-8 bytes of the text plus 8), ``text_crc32``,
@@ -116,6 +132,9 @@ def shard_documents(docs: DataFrame, n_shards: int = 24, n_slots: int = N_SLOTS)
     Records hash by id and text, so rows with a repeated or null id but other
     texts spread too. Rows equal in both share a slot. Other columns are ignored.
     An empty table gives an empty result.
+
+    Slots are placed by the latest map in ``map_folder``, once that is brought up to
+    date (see :func:`stored_map`); by default by a new one in the shared working folder.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     records = written(
@@ -126,7 +145,8 @@ def shard_documents(docs: DataFrame, n_shards: int = 24, n_slots: int = N_SLOTS)
         ).withColumn("slot", record_slot(n_slots, "doc_id", "text_crc32")),
         "shard-records",
     )
-    slots = build_map(slot_bytes(records), n_shards)
+    folder = map_folder or work_dir(docs.sparkSession, "llm", "slot-map", fresh=True)
+    slots = stored_map(slot_bytes(records), n_shards, folder)
     return place(records, slots, ["doc_id", "text_crc32"]).withColumnRenamed("slot", "virtual_slot")
 
 
