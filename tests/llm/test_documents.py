@@ -109,6 +109,13 @@ def test_mix_goes_on_past_documents_that_do_not_fit(spark):
     assert len(found) == 63 and abs(taken - found[0].target) <= 450
 
 
+def test_mix_ends_where_some_lengths_are_taken_twice_for_certain(spark):
+    docs = spark.range(200).select(F.col("id").alias("doc_id"), F.lit("a").alias("source"), F.repeat(F.lit("w "), F.when(F.col("id") % 2 == 0, 3).otherwise(700)).alias("text"))
+    found = mixing.mix(docs, share=1.8).collect()
+    assert {r.copies for r in found if r.size == 3} == {2} and {r.copies for r in found if r.size == 700} == {1, 2}
+    assert abs(sum(r.size * r.copies for r in found) - found[0].target) <= 350
+
+
 def test_shards_are_even_and_moves_are_few(spark, docs, clashing, rows):
     found = sharding.shard_documents(clashing, n_shards=5).collect()
     loads, places = Counter(), defaultdict(list)

@@ -106,7 +106,7 @@ def _draw(ranked: DataFrame, state: DataFrame) -> DataFrame | None:
     Returns the new state, or None once no source can take more.
     """
     wanting = state.where(F.col("gap") > CLOSE * F.col("goal"))
-    asking = ranked.join(wanting, F.col("source").eqNullSafe(F.col("s"))).where((F.col("size") > 0) & (F.col("size") <= F.col("gap")) & ~_drawn())
+    asking = ranked.join(wanting, F.col("source").eqNullSafe(F.col("s"))).where((F.col("chance") > 0) & (F.col("size") > 0) & (F.col("size") <= F.col("gap")) & ~_drawn())
     bands = asking.groupBy("s", "band").agg(F.sum("size").alias("words"), F.first("gap").alias("gap"))
     upto = F.sum("words").over(Window.partitionBy("s").orderBy("band"))
     full = F.when(F.col("upto") > F.col("gap"), F.struct("band", (F.col("upto") - F.col("words")).alias("before")))
