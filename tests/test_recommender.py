@@ -45,3 +45,14 @@ def test_written_lists_and_quality(spark, small_dir, tmp_path):
     assert rows.count() == lists.count() and rows.select("recommended_at").distinct().count() == 1
     quality = spark.read.parquet(str(tmp_path / "a/quality.parquet")).first()
     assert quality.held_back < 100 or quality.share_found >= quality.share_found_by_popularity / 2
+
+
+def test_long_and_short_lists_agree(spark, monkeypatch):
+    """Users are served alike from the lists kept in one row and from places looked up one by one."""
+    held = spark.createDataFrame([(f"u{i}", f"t{(i * i + j) % 40:02}") for i in range(12) for j in range(i)], "user_id string, track_id string").distinct()
+    tracks = spark.createDataFrame([(f"t{i:02}", "abc"[i % 3], "") for i in range(40)], "track_id string, genre string, pool string")
+    found = []
+    for length in (0, 8, 64):
+        monkeypatch.setattr(recommender, "SHORT_LIST", length)
+        found.append(sorted(map(tuple, recommender.best_new_tracks(held, tracks, n=5).collect())))
+    assert found[0] == found[1] == found[2] and len(found[0]) == 11 * 5

@@ -28,6 +28,10 @@ LIST_LENGTH = 15
 PRIOR = 20.0
 #: Holders that every track is given, so that tracks without any have a score too.
 EXTRA_HOLDERS = 0.1
+#: Places of each genre's list, and of the list of all tracks, that are kept in one row.
+SHORT_LIST = 64
+#: So many genres' short lists are sent to every task.
+FEW_GENRES = 1_000
 #: Valence and energy that stand for each mood, both from 0 to 1.
 MOOD_CENTRES = {"lonely": (0.25, 0.35), "chill": (0.6, 0.3), "angry": (0.3, 0.85), "happy": (0.8, 0.75), "sad": (0.15, 0.15)}
 
@@ -81,28 +85,46 @@ def best_new_tracks(
     weighed = tracks.join(holders, "track_id", "left").select(
         "track_id", "genre", "pool", (F.coalesce("n", F.lit(0)) + F.lit(EXTRA_HOLDERS)).alias("holders"), F.xxhash64(F.lit(seed), "track_id").alias("tie")).checkpoint()
     everyone = weighed.agg(F.sum("holders")).first()[0] or 1.0
-    genres = weighed.groupBy("genre").agg(F.sum("holders").alias("genre_holders"))
-    tastes = held.join(weighed.select("track_id", "genre"), "track_id").groupBy("user_id", "genre").agg(F.count("*").alias("own")).checkpoint()
-    users = tastes.groupBy("user_id").agg(F.sum("own").alias("own_total"))
-    each_pool = F.explode(F.array(*[F.lit(p) for p in pools])).alias("pool")
-
-    def first_places(asked: DataFrame, groups: list[str], owned: str) -> DataFrame:
-        # So many places hold at least n tracks that the user lacks, if there are as many.
-        places = asked.select("user_id", *[g for g in groups if g != "pool"], owned, each_pool)
-        places = places.select("user_id", *groups, F.explode(F.sequence(F.lit(1).cast("long"), F.col(owned) + n)).alias("place"))
-        return places.join(_placed(weighed, groups), [*groups, "place"]).select("user_id", "pool", "track_id", "genre", "holders", "tie")
-
-    found = first_places(users, ["pool"], "own_total")
+    genres = weighed.groupBy(F.col("genre").alias("list")).agg(F.sum("holders").alias("genre_holders")).checkpoint()
+    few_genres = genres.count() <= FEW_GENRES
+    owned = held.join(weighed.select("track_id", "genre"), "track_id").select("user_id", "track_id", "genre").repartition("user_id")
+    tastes = owned.groupBy("user_id", "genre").agg(F.count("*").alias("own"), F.collect_list("track_id").alias("mine"))
+    users = tastes.groupBy("user_id").agg(F.sum("own").alias("own_total"), F.collect_list(F.struct("genre", "own", "mine")).alias("tastes"))
+    everything = F.struct(F.lit(None).cast("string").alias("genre"), F.col("own_total").alias("own"), F.flatten("tastes.mine").alias("mine"))
+    asked = F.concat("tastes", F.array(everything)) if by_genre else F.array(everything)
+    asks = users.select("user_id", "own_total", F.col("tastes.genre").alias("genres"), F.explode(asked).alias("a")).select("user_id", "own_total", "genres", "a.*")
+
+    # The tracks of each pool by place: all of them, and with a genre's name those of the genre.
+    ranked = weighed.where(F.col("pool").isin(*pools))
+    track = F.struct("place", "track_id", F.col("genre").alias("of"), "holders", "tie").alias("track")
+    placed = _placed(ranked, ["pool"]).select("pool", F.lit(None).cast("string").alias("list"), track)
     if by_genre:
-        found = found.union(first_places(tastes, ["pool", "genre"], "own")).distinct()
-    found = found.join(held.select("user_id", "track_id"), ["user_id", "track_id"], "left_anti").join(users, "user_id")
-    own = F.lit(0.0)
-    if by_genre:
-        found = found.join(tastes, ["user_id", "genre"], "left").join(genres, "genre")
-        own = F.coalesce("own", F.lit(0)) / F.col("genre_holders")
-    scored = found.withColumn("score", F.col("holders") * (own + F.lit(prior / everyone)) / (F.col("own_total") + prior))
-    rank = F.row_number().over(Window.partitionBy("user_id", "pool").orderBy(F.desc("score"), "tie", "track_id"))
-    return scored.withColumn("rank", rank).where(F.col("rank") <= n).select("user_id", "pool", "rank", "track_id", "score")
+        placed = placed.union(_placed(ranked, ["pool", "genre"]).select("pool", F.col("genre").alias("list"), track))
+    same_list = F.col("genre").eqNullSafe(F.col("list"))
+
+    def best(found: DataFrame) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy("user_id", "pool").orderBy(F.desc("score"), "tie", "track_id"))
+        return found.withColumn("rank", rank).where(F.col("rank") <= n)
+
+    def scored(found: DataFrame) -> DataFrame:
+        # A user's own genres have lists of their own, so the list of all tracks adds the other genres only.
+        if by_genre:
+            found = found.where(F.col("genre").isNotNull() | ~F.array_contains("genres", F.col("track.of")))
+        found = found.join(F.broadcast(genres) if few_genres else genres, same_list, "left") if by_genre else found.withColumn("genre_holders", F.lit(1.0))
+        own = F.when(F.col("genre").isNotNull(), F.col("own") / F.col("genre_holders")).otherwise(0.0)
+        score = F.col("track.holders") * (own + F.lit(prior / everyone)) / (F.col("own_total") + prior)
+        return best(found.select("user_id", "pool", "track.track_id", "track.tie", score.alias("score")))
+
+    # The first own + n places hold n tracks that the user lacks, if there are as many. Short lists are cut
+    # where the user's row lies; only users with many tracks look places up one by one.
+    tops = placed.where(F.col("track.place") <= SHORT_LIST).groupBy("pool", "list").agg(F.array_sort(F.collect_list("track")).alias("tops"))
+    lacking = F.filter(F.slice("tops", F.lit(1), (F.col("own") + n).cast("int")), lambda x: ~F.array_contains("mine", x["track_id"]))
+    short = asks.where(F.col("own") + n <= SHORT_LIST).join(F.broadcast(tops) if few_genres else tops, same_list)
+    short = short.select("user_id", "own_total", "genres", "genre", "own", "pool", F.explode(F.slice(lacking, 1, n)).alias("track"))
+    places = asks.where(F.col("own") + n > SHORT_LIST).drop("mine").withColumn("place", F.explode(F.sequence(F.lit(1).cast("long"), F.col("own") + n)))
+    long = places.join(placed, same_list & (F.col("place") == F.col("track.place"))).drop("list", "place").withColumn("track_id", F.col("track.track_id"))
+    long = long.join(held.select("user_id", "track_id"), ["user_id", "track_id"], "left_anti").drop("track_id")
+    return best(scored(short).union(scored(long))).select("user_id", "pool", "rank", "track_id", "score")
 
 
 def quality_check(held: DataFrame, tracks: DataFrame, n: int = LIST_LENGTH, seed: int = 0, prior: float = PRIOR) -> DataFrame:
