@@ -67,3 +67,9 @@ def test_up_next_matches_brute_force(spark):
     got = {(r.playlist_id, r.position): list(r.up_next) for r in up_next(df).collect()}
     expect = {(p, pos): ids[pos: pos + 10] for p, ids in lists.items() for pos in range(1, len(ids) + 1)}
     assert got == expect
+
+
+def test_drawn_positions_are_not_broadcast(spark):
+    keys, rows = spark.range(50).withColumnRenamed("id", "k"), spark.range(30).withColumnRenamed("id", "r")
+    plan = sampling.draw(keys, ["k"], rows, ["r"], 5, 1)._jdf.queryExecution().sparkPlan().toString()
+    assert "SortMergeJoin [_idx" in plan
