@@ -7,6 +7,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -231,6 +232,16 @@ def test_packing_finds_related_documents_anywhere_in_the_input(spark):
     assert sum(a % 40 == b % 40 for a, b in pairs) > len(pairs) / 2
 
 
+def test_marking_words_are_counted_in_every_document():
+    """A word of the last of 30,000 documents counts as much as one of the first."""
+    texts = ["common first first"] + ["common"] * 29_998 + ["common last\tlast", None]
+    batches = pa.table({"text": pa.array(texts, pa.string()).cast(pa.binary())}).to_batches(max_chunksize=7_000)
+    counts = Counter()
+    for part in packing._count_words(iter(batches)):
+        counts.update(dict(zip(part["word"].to_pylist(), part["count"].to_pylist(), strict=True)))
+    assert counts == {b"common": 30_000, b"first": 1, b"last": 1}
+
+
 def test_packing_scores_all_words_of_a_seed():
     shard = packing.Shard()
     rare, others = [b"rare%d" % k for k in range(40)], [b"other%d" % k for k in range(100)]

@@ -18,7 +18,7 @@ import math
 import os
 import re
 from array import array
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -37,8 +37,8 @@ END_OF_DOCUMENT = 1
 LAST = np.uint32(1 << 31)
 #: A shard is closed once it holds so many tokens, which bounds a task's memory.
 SHARD_TOKENS = 4_000_000
-#: Word frequencies are estimated from about so many documents, and the most frequent words are kept.
-SAMPLED_DOCUMENTS, SAMPLED_WORDS = 20_000, 50_000
+#: So many words, those that most documents hold, can mark a document.
+MARKING_WORDS = 50_000
 #: So many words of a document, those that mark it most, say where it is sorted.
 KEY_WORDS = 3
 CACHED_WORDS = 1_000_000
@@ -246,8 +246,8 @@ def marking_words(texts: list[list[bytes]], ranks: np.ndarray, weights: np.ndarr
     doc = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
     pairs, counts = np.unique((doc[ranks >= 0] << 32) + ranks[ranks >= 0], return_counts=True)
     doc, rank = pairs >> 32, pairs & 0xFFFFFFFF
-    # Weights are below 16, and pairs already stand in the order that settles ties.
-    order = np.argsort(doc * 16.0 - weights[rank] * counts / (counts + K1), kind="stable")
+    # Weights are below 64, and pairs already stand in the order that settles ties.
+    order = np.argsort(doc * 64.0 - weights[rank] * counts / (counts + K1), kind="stable")
     doc, rank = doc[order], rank[order]
     nth = np.arange(len(doc)) - np.searchsorted(doc, doc)
     keys = np.full((len(texts), KEY_WORDS), 0xFFFFFFFF, ">u4")
@@ -256,19 +256,36 @@ def marking_words(texts: list[list[bytes]], ranks: np.ndarray, weights: np.ndarr
     return [k.tobytes() for k in keys]
 
 
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many documents each word stands, in parts to be summed."""
+    counts: Counter[bytes] = Counter()
+
+    def part() -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(list(counts), pa.binary()), pa.array(list(counts.values()), pa.int64())], ["word", "count"])
+
+    for batch in batches:
+        for at in range(0, len(batch), 500):
+            for text in batch["text"].slice(at, 500).to_pylist():
+                counts.update(set((text or b"").split()))
+            if len(counts) > CACHED_WORDS:
+                yield part()
+                counts.clear()
+    yield part()
+
+
 def encoded_together(docs: DataFrame, file: Broadcast) -> DataFrame:
     """``doc_id`` and the token ids of every text, sorted so that documents on one subject are neighbours.
 
     The sort key is a document's words with the highest BM25 weight, among those that
-    several sampled documents hold. Equal keys are told apart by their place in the
+    several documents hold. Equal keys are told apart by their place in the
     input, so many copies of a text spread over partitions.
     """
     texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
-    share = min(1.0, SAMPLED_DOCUMENTS / max(1, docs.count()))
-    words = docs.select("text").sample(share, 0).select(F.explode(F.array_distinct(F.split("text", r"\s+"))).alias("word"))
-    common = words.groupBy("word").count().where("count > 1 and word <> ''").orderBy(F.desc("count"), "word").limit(SAMPLED_WORDS).collect()
-    weights = np.array([math.log(1 + SAMPLED_DOCUMENTS * share / r["count"]) for r in common])
-    marks = docs.sparkSession.sparkContext.broadcast(({r.word.encode(): i for i, r in enumerate(common)}, weights))
+    counts = texts.mapInArrow(_count_words, "word binary, count long").groupBy("word").agg(F.sum("count").alias("count"))
+    common = counts.where("count > 1").orderBy(F.desc("count"), "word").limit(MARKING_WORDS).collect()
+    total = docs.count()
+    weights = np.array([math.log(1 + total / r["count"]) for r in common])
+    marks = docs.sparkSession.sparkContext.broadcast(({bytes(r.word): i for i, r in enumerate(common)}, weights))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(file.value)
