@@ -266,6 +266,20 @@ def test_plain_words_encode_as_the_library_does():
     assert np.flatnonzero(all_words & packing.LAST).tolist() == sorted({int(end) - 1 for end in np.cumsum([len(w) for w in want])})
 
 
+def test_encoder_keeps_common_words_when_it_forgets(monkeypatch):
+    """Ranked words stay known, so memory for rare ones can be small; ids and ranks stay right."""
+    monkeypatch.setattr(packing, "CACHED_WORDS", 5)
+    with open(token_counts.tokenizer_path("word_bpe_49k.json"), "rb") as f:
+        encoder = packing.WordEncoder(f.read())
+    encoder.rank_by({b"the": 0, b"of": 1})
+    want = [i.tolist() for i in encoder.encode([[b"the"], [b"of"]])]
+    for part in range(4):
+        numbers = encoder.numbers([[b"rare%d-%d" % (part, k) for k in range(9)] + [b"of", b"the"]])
+        assert encoder.ranks_of(numbers).tolist() == [-1] * 9 + [1, 0]
+    numbers = encoder.numbers([[b"of"]])
+    assert {b"the", b"of"} == set(encoder.known) and [i.tolist() for i in encoder.encode([[b"the"], [b"of"]])] == want
+
+
 def test_word_codes_tell_words_apart():
     with open(token_counts.tokenizer_path("word_bpe_49k.json"), "rb") as f:
         encoder = packing.WordEncoder(f.read())

@@ -41,19 +41,22 @@ SHARD_TOKENS = 4_000_000
 MARKING_WORDS = 50_000
 #: So many words of a document, those that mark it most, say where it is sorted.
 KEY_WORDS = 3
-CACHED_WORDS = 1_000_000
+#: Most words are rare, so a task that knows more of them needs more memory and is hardly faster.
+CACHED_WORDS = 400_000
+#: Words in at least this share of a shard's documents have a score for each document.
+COMMON = 0.125
 K1, B = 1.2, 0.75
 
 
 #: How the lower-casing word tokenizer splits a word, and words that it changes in no other way.
 WORD_PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
-PLAIN_WORD = re.compile(r"(?:[\x21-\x3b\x3d-\x7e\xa1-\u024f]|<(?!\|))+")
+NOT_PLAIN = re.compile(r"[^\x20-\x7e\xa1-\u024f]|<\|")
 
 
-def plain_word_encoder(spec: dict) -> Callable[[list[str]], list[bytes]] | None:
+def plain_word_encoder(spec: dict) -> Callable[[list[str]], tuple[np.ndarray, np.ndarray]] | None:
     """A fast encoder of lists of plain words, for tokenizer files that mark the last byte of a word.
 
-    It gives the tokenizers library's ids from tiktoken: a zero byte stands for
+    It returns the ids of all words in a row, and how many each word has. It gives the tokenizers library's ids from tiktoken: a zero byte stands for
     the mark, and its pairs with other bytes have the lowest ranks, so they merge
     first. None for files of another kind.
     """
@@ -74,14 +77,13 @@ def plain_word_encoder(spec: dict) -> Callable[[list[str]], list[bytes]] | None:
     ranks[b"\0"] = max(model["vocab"].values()) + 1  # replaces the byte itself, which plain words lack
     encode = tiktoken.Encoding("words", pat_str=r"[^\x00 ]+\x00| ", mergeable_ranks=ranks, special_tokens={}).encode_ordinary
 
-    def encode_all(words: list[str]) -> list[bytes]:
+    def encode_all(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         # Words hold no space, so its id shows where each one ends.
-        ids = np.array(encode(WORD_PARTS.sub("\\g<0>\0", " ".join(words).lower() + " ")), "<u4")
-        data, ends, start, found = ids.tobytes(), np.flatnonzero(ids == ranks[b" "]).tolist(), 0, []
-        for end in ends:
-            found.append(data[4 * start : 4 * end])
-            start = end + 1
-        return found
+        lowered = " ".join(words).lower().split(" ")
+        split = iter(WORD_PARTS.sub("\\g<0>\0", " ".join([w for w in lowered if not w.isalpha()])).split(" "))
+        ids = np.array(encode(" ".join([w + "\0" if w.isalpha() else next(split) for w in lowered]) + " "), np.uint32)
+        ends = ids == ranks[b" "]
+        return ids[~ends], np.diff(np.flatnonzero(ends), prepend=-1) - 1
 
     return encode_all
 
@@ -102,12 +104,25 @@ class WordEncoder:
         self.tokenizer.no_padding()
         self.plain = plain_word_encoder(json.loads(file))
         self.ranked: dict[bytes, int] = {}
-        self.forget()
+        self.clear()
 
     def forget(self) -> None:
+        """Forget all words but those with a rank, which most texts hold."""
+        kept = [(w, i) for w, i in self.known.items() if self.ranks[i] >= 0] if self.ranked else []
+        ids = [self.ids[self.starts[i] : self.starts[i] + self.sizes[i]] for _, i in kept]
+        ranks = array("i", [self.ranks[i] for _, i in kept])
+        self.clear()
+        self.ranks = ranks
+        for (word, _), own in zip(kept, ids, strict=True):
+            self.known[word]  # gives it the next number
+            self.starts.append(len(self.ids))
+            self.sizes.append(len(own))
+            self.ids.extend(own)
+
+    def clear(self) -> None:
         self.known: defaultdict[bytes, int] = defaultdict(itertools.count().__next__)  # numbers words as they come
-        # The ids of all known words in a row, where each word's begin, and its rank among marking words.
-        self.ids, self.starts, self.ranks = array("I"), array("q", [0]), array("i")
+        # The ids of all known words, where each word's begin, how many it has, and its rank among marking words.
+        self.ids, self.starts, self.sizes, self.ranks = array("I"), array("q"), array("q"), array("i")
 
     def rank_by(self, ranked: dict[bytes, int]) -> None:
         """Give the words of a list their ranks, and all others -1."""
@@ -119,15 +134,23 @@ class WordEncoder:
         return np.frombuffer(self.ranks, np.int32)[numbers].astype(np.int64) if len(numbers) else numbers
 
     def learn(self, words: list[bytes]) -> None:
-        plain = [w for w in map(bytes.decode, words) if PLAIN_WORD.fullmatch(w)] if self.plain else []
-        found = dict(zip(map(str.encode, plain), self.plain(plain), strict=True)) if plain else {}
-        rest = [w for w in words if w not in found]
-        for word, encoded in zip(rest, self.tokenizer.encode_batch_fast([w.decode() for w in rest], add_special_tokens=False), strict=True):
-            found[word] = np.array(encoded.ids, "<u4").tobytes()
-        ids = [found[w] for w in words]
-        self.starts.extend(itertools.accumulate((len(i) // 4 for i in ids[1:]), initial=len(self.ids) + len(ids[0]) // 4))
-        self.ids.frombytes(b"".join(ids))
-        self.ranks.extend(self.ranked.get(w, -1) for w in words)
+        texts = list(map(bytes.decode, words))
+        if self.plain and not NOT_PLAIN.search(" ".join(texts)):
+            plain = np.ones(len(texts), bool)
+        else:
+            plain = np.array([self.plain is not None and not NOT_PLAIN.search(t) for t in texts])
+        starts, sizes = np.empty(len(words), np.int64), np.empty(len(words), np.int64)
+        some, rest = list(itertools.compress(texts, plain)), list(itertools.compress(texts, ~plain))
+        found = [(plain, *self.plain(some))] if some else []
+        if rest:
+            ids = [e.ids for e in self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)]
+            found.append((~plain, np.array(list(itertools.chain.from_iterable(ids)), np.uint32), np.array([len(i) for i in ids])))
+        for which, ids, counts in found:
+            starts[which], sizes[which] = len(self.ids) + np.cumsum(counts) - counts, counts
+            self.ids.frombytes(ids.tobytes())
+        self.starts.frombytes(starts.tobytes())
+        self.sizes.frombytes(sizes.tobytes())
+        self.ranks.extend(map(self.ranked.get, words, itertools.repeat(-1)))
 
     def numbers(self, texts: list[list[bytes]]) -> np.ndarray:
         """The numbers of all words of the texts in a row, valid until the next call."""
@@ -142,8 +165,8 @@ class WordEncoder:
     def encode(self, texts: list[list[bytes]], numbers: np.ndarray | None = None) -> list[np.ndarray]:
         """The ids of texts that are given as lists of words, with each word's last token marked by ``LAST``."""
         numbers = self.numbers(texts) if numbers is None else numbers
-        starts, known = np.frombuffer(self.starts, np.int64), np.frombuffer(self.ids or array("I", [0]), np.uint32)
-        begins, sizes = starts[numbers], starts[numbers + 1] - starts[numbers]
+        known = np.frombuffer(self.ids or array("I", [0]), np.uint32)
+        begins, sizes = (np.frombuffer(a or array("q", [0]), np.int64)[numbers] for a in (self.starts, self.sizes))
         ends = np.cumsum(sizes)
         ids = known[np.repeat(begins - ends + sizes, sizes) + np.arange(sizes.sum())]
         ids[ends[sizes > 0] - 1] |= LAST
@@ -206,6 +229,12 @@ class Shard:
         order = np.argsort(self.words, kind="stable")
         self.postings, self.scores = docs[order], scores[order]
         self.starts = np.concatenate([[0], np.cumsum(f)])
+        common = np.flatnonzero(f > max(1, COMMON * n))
+        self.row = np.full(len(distinct), -1)
+        self.row[common] = np.arange(len(common))
+        self.rows = np.zeros((len(common), n))
+        of = self.row[self.words]
+        self.rows[of[of >= 0], docs[of >= 0]] = scores[of >= 0]
 
     def neighbours(self, seed: int) -> Iterator[int]:
         """Unused documents that share words with the seed, nearest first; all its words count."""
@@ -213,8 +242,14 @@ class Shard:
         words = words[self.frequency[words] > 1]
         if not len(words):
             return
-        found = [slice(*ends) for ends in zip(self.starts[words].tolist(), self.starts[words + 1].tolist(), strict=True)]
-        scores = np.bincount(np.concatenate([self.postings[s] for s in found]), np.concatenate([self.scores[s] for s in found]), len(self.keys))
+        rows = self.row[words]
+        scores, rare = np.zeros(len(self.keys)), words[rows < 0]
+        if len(rare):
+            begins, sizes = self.starts[rare], self.frequency[rare]
+            at = np.repeat(begins - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+            scores = np.bincount(self.postings[at], self.scores[at], len(self.keys))
+        for row in rows[rows >= 0].tolist():
+            scores += self.rows[row]
         scores[self.used] = 0
         while scores[nearest := int(scores.argmax())] > 0:
             scores[nearest] = 0
