@@ -56,3 +56,14 @@ def test_long_and_short_lists_agree(spark, monkeypatch):
         monkeypatch.setattr(recommender, "SHORT_LIST", length)
         found.append(sorted(map(tuple, recommender.best_new_tracks(held, tracks, n=5).collect())))
     assert found[0] == found[1] == found[2] and len(found[0]) == 11 * 5
+
+
+def test_candidates_are_dealt_to_more_tasks_for_more_tracks(spark, monkeypatch):
+    """Lists don't depend on how many tasks find their candidates."""
+    held = spark.createDataFrame([(f"u{i}", f"t{(i * 7 + j) % 40:02}") for i in range(12) for j in range(i)], "user_id string, track_id string")
+    tracks = spark.createDataFrame([(f"t{i:02}", "abc"[i % 3], "xy"[i % 2]) for i in range(40)], "track_id string, genre string, pool string")
+    found = []
+    for size in (10, 10_000):
+        monkeypatch.setattr(recommender, "HELD_PER_TASK", size)
+        found.append(sorted(map(tuple, recommender.best_new_tracks(held, tracks, ("x", "y"), n=5).collect())))
+    assert found[0] == found[1] and len(found[0]) == 11 * 2 * 5

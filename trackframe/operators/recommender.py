@@ -32,6 +32,8 @@ EXTRA_HOLDERS = 0.1
 SHORT_LIST = 64
 #: So many genres' short lists are sent to every task.
 FEW_GENRES = 1_000
+#: A task finds candidates for the holders of about so many tracks, which it can sort in memory.
+HELD_PER_TASK = 20_000
 #: Valence and energy that stand for each mood, both from 0 to 1.
 MOOD_CENTRES = {"lonely": (0.25, 0.35), "chill": (0.6, 0.3), "angry": (0.3, 0.85), "happy": (0.8, 0.75), "sad": (0.15, 0.15)}
 
@@ -87,7 +89,7 @@ def best_new_tracks(
     everyone = weighed.agg(F.sum("holders")).first()[0] or 1.0
     genres = weighed.groupBy(F.col("genre").alias("list")).agg(F.sum("holders").alias("genre_holders")).checkpoint()
     few_genres = genres.count() <= FEW_GENRES
-    owned = held.join(weighed.select("track_id", "genre"), "track_id").select("user_id", "track_id", "genre").repartition("user_id")
+    owned = held.join(weighed.select("track_id", "genre"), "track_id").select("user_id", "track_id", "genre").repartition(held.count() // HELD_PER_TASK + 1, "user_id")
     tastes = owned.groupBy("user_id", "genre").agg(F.count("*").alias("own"), F.collect_list("track_id").alias("mine"))
     users = tastes.groupBy("user_id").agg(F.sum("own").alias("own_total"), F.collect_list(F.struct("genre", "own", "mine")).alias("tastes"))
     everything = F.struct(F.lit(None).cast("string").alias("genre"), F.col("own_total").alias("own"), F.flatten("tastes.mine").alias("mine"))
