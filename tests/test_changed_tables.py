@@ -96,6 +96,21 @@ def test_a_chain_of_a_thousand_claims_settles_in_few_jobs(spark):
     assert failed == set(range(601, n)) and jobs < 400
 
 
+def test_linked_claims_in_no_order_settle_in_rounds(spark, monkeypatch):
+    """Everyone asks for the next one's address at some time, so all claims are linked, but few depend on many others."""
+    n, rng = 2000, random.Random(5)
+    turn = rng.sample(range(n), n)
+    holders = spark.createDataFrame([(i, f"e{i}") for i in range(n + 1)], "owner long, value string")
+    df = spark.createDataFrame([(i, i, f"e{i + 1}", turn[i]) for i in range(n)], "rid long, owner long, value string, at long").select("rid", "owner", "value", F.struct("at").alias("o"))
+    monkeypatch.setattr(changes, "settle_groups", None)
+    value, want = {i: f"e{i}" for i in range(n + 1)}, set()
+    for i in sorted(range(n), key=turn.__getitem__):
+        if value[i + 1] != f"e{i + 1}":
+            value[i] = f"e{i + 1}"
+            want.add(i)
+    assert {r.rid for r in changes.settle_unique_claims(df, holders).where("ok").collect()} == want
+
+
 def test_groups_settle_as_rounds_do(spark, monkeypatch):
     rng = random.Random(2)
     people = [f"u{i}" for i in range(12)]

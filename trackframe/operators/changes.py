@@ -540,7 +540,8 @@ def settle_unique_claims(claims: DataFrame, holders: DataFrame) -> DataFrame:
     running counts of each value's holders, so many claims on one value cost no
     more than as many on different ones.  A claim's outcome depends only on earlier claims, so once the first
     ``i`` claims are right they stay right: each round settles one more at least.
-    Claims that are not settled after ``CLAIM_ROUNDS`` form long chains, which
+    In chains of claims that come in no special order, fewer than half as many outcomes change from round to round.
+    After ``CLAIM_ROUNDS`` in which more did, the rest are long chains, which
     :func:`settle_groups` decides one after another, each group in a task of its own.
     """
     if "kind" not in claims.columns:
@@ -550,8 +551,9 @@ def settle_unique_claims(claims: DataFrame, holders: DataFrame) -> DataFrame:
     if "sets" not in claims.columns:
         claims = claims.withColumn("sets", F.lit(False))
     c = claims.filter(F.col("value").isNotNull() | F.col("sets")).select("rid", "o", "owner", "kind", "value").checkpoint()
-    ok = c.select("rid").distinct().withColumn("ok", F.lit(True))
-    for left in reversed(range(CLAIM_ROUNDS)):
+    ok = c.select("rid").distinct().withColumn("ok", F.lit(True)).checkpoint()
+    left, before = CLAIM_ROUNDS, ok.count()
+    while before:
         applied = c.join(ok.filter("ok"), "rid").select("owner", "kind", "o", "value")
         # Each owner's value of a kind holds from its claim until the owner's next successful claim of that kind.
         w = Window.partitionBy("owner", "kind").orderBy("o")
@@ -582,15 +584,15 @@ def settle_unique_claims(claims: DataFrame, holders: DataFrame) -> DataFrame:
         others = held_by("kind", "value") - held_by("kind", "value", "owner")
         hit = moments.withColumn("others", others).filter(F.col("rid").isNotNull() & (F.col("others") > 0))
         conflicted = hit.select("rid").distinct().withColumn("_c", F.lit(True))
-        new_ok = c.select("rid").distinct().join(conflicted, "rid", "left").select(
-            "rid", F.col("_c").isNull().alias("ok")
+        checked = ok.join(conflicted, "rid", "left").select(
+            "rid", F.col("_c").isNull().alias("ok"), (F.col("_c").isNull() != F.col("ok")).alias("changed")
         ).checkpoint()
-        changed = new_ok.join(ok.withColumnRenamed("ok", "_old"), "rid").filter(F.col("ok") != F.col("_old")).limit(1)
-        ok = new_ok
-        if changed.isEmpty():
-            break
-        if not left:
+        ok, changed = checked.select("rid", "ok"), checked.where("changed").count()
+        left -= 2 * changed > before
+        before = changed
+        if changed and not left:
             ok = settle_groups(c, holders).checkpoint()
+            break
     return claims.select("rid").distinct().join(ok, "rid", "left").select("rid", F.coalesce(F.col("ok"), F.lit(True)).alias("ok"))
 
 
