@@ -280,6 +280,14 @@ def test_encoder_keeps_common_words_when_it_forgets(monkeypatch):
     assert {b"the", b"of"} == set(encoder.known) and [i.tolist() for i in encoder.encode([[b"the"], [b"of"]])] == want
 
 
+def test_packed_ids_come_back_and_take_half_the_room():
+    for ids in ([], [0], [5, 0xFFFF], [70_000, 3], list(range(900))):
+        marked = np.array(ids, np.uint32)
+        marked[::3] |= packing.LAST
+        assert packing.unpacked_ids(packing.packed_ids(marked)).tolist() == marked.tolist()
+    assert len(packing.packed_ids(marked)) < 0.55 * marked.nbytes
+
+
 def test_word_codes_tell_words_apart():
     with open(token_counts.tokenizer_path("word_bpe_49k.json"), "rb") as f:
         encoder = packing.WordEncoder(f.read())

@@ -197,6 +197,21 @@ def word_codes(texts: list[np.ndarray]) -> list[np.ndarray]:
     return [codes[a:b] for a, b in itertools.pairwise(np.searchsorted(starts, bounds).tolist())]
 
 
+def packed_ids(ids: np.ndarray) -> bytes:
+    """Token ids with marked ends in little room: two bytes for each id if all fit, and a bit for each mark."""
+    plain = ids & ~LAST
+    wide = bool(len(ids)) and int(plain.max()) > 0xFFFF
+    return bytes([wide]) + len(ids).to_bytes(8, "little") + plain.astype("<u4" if wide else "<u2").tobytes() + np.packbits(ids >= LAST).tobytes()
+
+
+def unpacked_ids(data: bytes) -> np.ndarray:
+    """The ids that :func:`packed_ids` was given."""
+    n, kind = int.from_bytes(data[1:9], "little"), np.dtype("<u4" if data[0] else "<u2")
+    ids = np.frombuffer(data, kind, n, 9).astype(np.uint32)
+    ids[np.unpackbits(np.frombuffer(data, np.uint8, offset=9 + n * kind.itemsize), count=n).view(bool)] |= LAST
+    return ids
+
+
 class Shard:
     """Documents with a BM25 index over their words."""
 
@@ -309,7 +324,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def encoded_together(docs: DataFrame, file: Broadcast) -> DataFrame:
-    """``doc_id`` and the token ids of every text, sorted so that documents on one subject are neighbours.
+    """``doc_id`` and the token ids of every text (see :func:`packed_ids`), sorted so that documents on one subject are neighbours.
 
     The sort key is a document's words with the highest BM25 weight, among those that
     several documents hold. Equal keys are told apart by their place in the
@@ -332,7 +347,7 @@ def encoded_together(docs: DataFrame, file: Broadcast) -> DataFrame:
                 texts = [(t or b"").split() for t in part["text"].to_pylist()]
                 numbers = encoder.numbers(texts)
                 keys = marking_words(texts, encoder.ranks_of(numbers), weights)
-                ids = [i.astype("<u4").tobytes() for i in encoder.encode(texts, numbers)]
+                ids = list(map(packed_ids, encoder.encode(texts, numbers)))
                 yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(ids, pa.binary()), pa.array(keys, pa.binary())], ["doc_id", "ids", "key"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
@@ -383,7 +398,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, length: int = LENGTH, shard_
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part = batch.slice(at, 500)
-                texts = [np.frombuffer(ids, "<u4") for ids in part["ids"].to_pylist()]
+                texts = list(map(unpacked_ids, part["ids"].to_pylist()))
                 for key, ids, codes in zip(part["doc_id"].to_pylist(), texts, word_codes(texts), strict=True):
                     shard.add(key, np.concatenate([ids & ~LAST, end]), codes)
                 if shard.tokens >= shard_tokens:
